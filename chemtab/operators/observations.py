@@ -182,7 +182,7 @@ def matrix_limit(cells: DataFrame, max_conditions: int) -> DataFrame:
         .limit(max_conditions)
     if max_conditions <= MAX_CONDITIONS:
         chosen = F.broadcast(chosen)
-    return cells.join(chosen, "env_org_proj_id", "left_semi")
+    return cells.join(chosen, "env_org_proj_id", "left_semi").select(*cells.columns)
 
 
 def _cells_per_compound(cells: DataFrame) -> DataFrame:
