@@ -176,3 +176,18 @@ def delimited_field_export(spark: SparkSession, data_dir: str,
     path = out_dir or fresh_work_dir(spark, "delimited_fields")
     write_delimited(projects.select(*[F.col(f).cast("string") for f in fields]), path, sep=sep)
     return read_delimited(spark, path, sep=sep, columns=fields)
+
+
+def matrix_cells_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Matrix cells maintained by a streaming query over the observation files."""
+    from chemtab.sources.tables import table_path
+    from chemtab.streaming.matrix_updates import current_cells, start_cell_stream
+
+    base = (out_dir or fresh_work_dir(spark, "matrix_stream")).rstrip("/")
+    # A stream source watches a folder or a glob; a table stored as one file
+    # is named by a glob that matches exactly that file.
+    source = table_path(data_dir, "observations")
+    query = start_cell_stream(spark, source[:-1] + "[" + source[-1] + "]", f"{base}/cells",
+                              f"{base}/_checkpoint")
+    query.awaitTermination()
+    return current_cells(spark, f"{base}/cells", read_table(spark, data_dir, "compounds"))
