@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemtab.functions.text import has_placeholder_name, quote_if_comma
+from chemtab.operators.joins import HOT_KEY_ROWS, split_hot_join
 
 
 def compound_attributes(compounds: DataFrame) -> DataFrame:
@@ -27,15 +28,18 @@ def inchikey_lookup(lines: DataFrame) -> DataFrame:
         .select("name", F.coalesce(F.col("last.inchikey"), F.lit("")).alias("inchikey"))
 
 
-def compounds_with_inchikey(compounds: DataFrame, lookup: DataFrame) -> DataFrame:
+def compounds_with_inchikey(compounds: DataFrame, lookup: DataFrame,
+                            hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``cpd_name, formula, cpd_id, mass, inchikey``: compounds with their looked-up key.
 
     ``lookup`` is a ``name, inchikey`` table with one row per name (see
     :func:`inchikey_lookup`); compounds without an exactly matching name get
-    ''.  Both sides grow with the data, so this is a shuffle join on the name.
+    ''.  Both sides grow with the data, so this is a shuffle join on the name;
+    a name shared by very many compounds is spread over several tasks.
     """
     attrs = compound_attributes(compounds)
-    joined = attrs.join(lookup, attrs.cpd_name == lookup.name, "left")
+    joined = split_hot_join(attrs, lookup, "cpd_name", "name", "left",
+                            rows_per_bucket=hot_key_rows)
     return joined.select("cpd_name", "formula", "cpd_id", "mass",
                          F.coalesce(F.col("inchikey"), F.lit("")).alias("inchikey"))
 

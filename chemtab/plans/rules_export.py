@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from chemtab.functions.lists import joined_list
 from chemtab.functions.text import (products_placeholder, rule_name, starts_with_rxn,
                                     unwrap_products)
+from chemtab.operators.joins import HOT_KEY_ROWS, split_hot_join
 from chemtab.operators.reactions import reaction_info, reactions_named
 from chemtab.operators.rules import rule_product_groups, rules_of_diameter
 from chemtab.operators.species import check_mode, named_species
@@ -60,11 +61,15 @@ def _rules_core(tables: dict[str, DataFrame], diameter: int | None, mode: str) -
 
 
 def rules_detail(tables: dict[str, DataFrame], diameter: int | None = DEFAULT_DIAMETER,
-                 mode: str = "any") -> DataFrame:
+                 mode: str = "any", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The export's rows with every column, plus ``raw_smarts`` and ``total_stoichios``.
 
     ``diameter=None`` covers every diameter at once (each product row counts
-    only for rules of its own diameter).
+    only for rules of its own diameter).  Reactions with more than
+    ``hot_key_rows`` rules are spread over several tasks when the rules meet
+    the reaction info (see :func:`chemtab.operators.joins.split_hot_join`):
+    that join's other side is an aggregation output, which adaptive execution
+    cannot split.
     """
     check_mode(mode)
     core = _rules_core(tables, diameter, mode)
@@ -72,7 +77,8 @@ def rules_detail(tables: dict[str, DataFrame], diameter: int | None = DEFAULT_DI
     info = reaction_info(tables["reactions"], tables["reaction_links"],
                          tables["chemical_species"], mode, where)
     how = "inner" if mode == "any" else "left"
-    with_info = core.join(info, core.reaction_id == info.id, how).drop("id")
+    with_info = split_hot_join(core, info, "reaction_id", "id", how,
+                               rows_per_bucket=hot_key_rows).drop("id")
     smarts = tables["smarts"]
     full = with_info.join(smarts, with_info.smarts_id == smarts.id, "inner")
     return full.select(
@@ -90,13 +96,14 @@ def rules_detail(tables: dict[str, DataFrame], diameter: int | None = DEFAULT_DI
 
 
 def rules_table(tables: dict[str, DataFrame], diameter: int | None = DEFAULT_DIAMETER,
-                mode: str = "any", limit: int = 0) -> DataFrame:
+                mode: str = "any", limit: int = 0,
+                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The rule export as a DataFrame with the 19 export columns.
 
     ``limit > 0`` keeps the first ``limit`` rows in :data:`LIMIT_ORDER`
     (nulls first); Spark computes it as a top-k per task and a final merge.
     """
-    out = rules_detail(tables, diameter, mode)
+    out = rules_detail(tables, diameter, mode, hot_key_rows)
     if limit and limit > 0:
         out = out.orderBy(*[F.col(c).asc_nulls_first() for c in LIMIT_ORDER]).limit(limit)
     return out.select(*RULE_EXPORT_COLUMNS)
@@ -134,22 +141,24 @@ def rules_dropped_report(tables: dict[str, DataFrame],
 
     Each check is a left join of the rules to a key set that is unique on its
     join key (template ids, species ids, product-group keys, reactions), so no
-    rule row is multiplied; the checked flags give the first failing reason in
+    rule row is multiplied; the product-group keys are deduplicated first; the checked flags give the first failing reason in
     the order of :data:`DROP_REASONS`.  Rows here plus the export's rows are
     exactly the rules of the diameter.
     """
     rules = rules_of_diameter(tables["rules"], diameter) \
         .select("reaction_id", "substrate_id", "smarts_id", "diameter", "isStereo")
-    templates = tables["smarts"].select(F.col("id").alias("_t_id")).distinct()
-    species = tables["chemical_species"].select(F.col("id").alias("_s_id")).distinct()
+    # Template, species and reaction ids are unique, so these left joins keep
+    # one row per rule; plain scans on both sides let adaptive execution split
+    # the partitions of hot templates and reactions.
+    templates = tables["smarts"].select(F.col("id").alias("_t_id"))
+    species = tables["chemical_species"].select(F.col("id").alias("_s_id"))
     products = tables["rule_products"]
     if diameter is not None:
         products = products.where(F.col("diameter") == F.lit(diameter))
     prod_keys = products.join(species, products.product_id == species._s_id, "left_semi") \
         .select(*RULE_KEY).distinct().withColumn("_has_products", F.lit(True))
-    reactions = tables["reactions"].select(
-        F.col("id").alias("_r_id"), F.col("seed").alias("_seed")) \
-        .groupBy("_r_id").agg(F.max("_seed").alias("_seed"))
+    reactions = tables["reactions"].select(F.col("id").alias("_r_id"),
+                                           F.col("seed").alias("_seed"))
 
     flagged = rules \
         .join(templates, rules.smarts_id == templates._t_id, "left") \
