@@ -47,7 +47,8 @@ def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int = HOT_KEY_ROWS,
 
 def split_hot_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    how: str = "inner", rows_per_bucket: int = HOT_KEY_ROWS,
-                   max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                   max_keys: int = MAX_HOT_KEYS,
+                   key_source: DataFrame | None = None) -> DataFrame:
     """Equi-join ``fact[fact_key] = dim[dim_key]`` that spreads hot keys over tasks.
 
     Rows of a hot key get a salt bucket from a hash of the whole row (stable
@@ -59,10 +60,16 @@ def split_hot_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     (only ``fact``'s for semi and anti joins).  Meant for a ``dim`` with few
     rows per key; the copies of a hot key's ``dim`` rows number about its
     fact rows divided by ``rows_per_bucket``.
+
+    ``key_source`` (a DataFrame with a ``fact_key`` column) is where the keys
+    are counted when ``fact`` is an expensive plan: a table that ``fact`` is
+    a filtered subset of gives counts at least as large, so no hot key is
+    missed, without computing ``fact`` twice.
     """
     if fact_key == dim_key:
         raise ValueError("name the two join keys differently")
-    hot = F.broadcast(hot_keys(fact, fact_key, rows_per_bucket, max_keys))
+    source = fact if key_source is None else key_source.select(fact_key)
+    hot = F.broadcast(hot_keys(source, fact_key, rows_per_bucket, max_keys))
     fact_cols = fact.columns
     buckets = F.col("_buckets")
     row_hash = F.xxhash64(*[F.col(c) for c in fact_cols])

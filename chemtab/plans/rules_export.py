@@ -78,7 +78,9 @@ def rules_detail(tables: dict[str, DataFrame], diameter: int | None = DEFAULT_DI
                          tables["chemical_species"], mode, where)
     how = "inner" if mode == "any" else "left"
     with_info = split_hot_join(core, info, "reaction_id", "id", how,
-                               rows_per_bucket=hot_key_rows).drop("id")
+                               rows_per_bucket=hot_key_rows,
+                               key_source=rules_of_diameter(tables["rules"], diameter)) \
+        .drop("id")
     smarts = tables["smarts"]
     full = with_info.join(smarts, with_info.smarts_id == smarts.id, "inner")
     return full.select(

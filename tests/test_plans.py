@@ -43,11 +43,14 @@ def test_diameter_filter_reaches_both_scans(spark, small_dir):
 
 
 def test_any_mode_has_no_outer_join_on_reaction_info(spark, small_dir):
-    any_plan = plan_text(rules.rules_any(spark, small_dir), "simple")
-    seed_plan = plan_text(rules.rules_seed(spark, small_dir), "simple")
-    # One left join remains in both: reactions with their (possibly absent) lists.
-    assert any_plan.count("LeftOuter") == 1
-    assert seed_plan.count("LeftOuter") == 2
+    def info_join(df):
+        lines = [ln for ln in plan_text(df, "simple").splitlines()
+                 if "Join" in ln and "_fact_salt" in ln and "reaction_id" in ln]
+        assert len(lines) == 1
+        return lines[0]
+
+    assert "Inner" in info_join(rules.rules_any(spark, small_dir))
+    assert "LeftOuter" in info_join(rules.rules_seed(spark, small_dir))
 
 
 def test_condition_table_reads_only_ids(spark, small_dir):
