@@ -19,6 +19,8 @@ collects them after checking their number against a bound.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +47,29 @@ def condition_keys_per_observation(observations: DataFrame) -> DataFrame:
     return observations.select("id", condition_key(*CONDITION_IDS).alias("env_org_proj_id"))
 
 
-def _dimensions(environments: DataFrame, organisms: DataFrame, projects: DataFrame):
+class ConditionDimensions(NamedTuple):
+    """The three dimension tables renamed for joining, each broadcast when small."""
+
+    env: DataFrame
+    org: DataFrame
+    prj: DataFrame
+
+
+def condition_dimensions(environments: DataFrame, organisms: DataFrame,
+                         projects: DataFrame) -> ConditionDimensions:
+    """Rename the dimension tables and decide, by a bounded count, which to broadcast.
+
+    Build it once and pass it to several operators to check the sizes once.
+    """
     env = environments.select(F.col("id").alias("environment_id"),
                               F.col("env_name").alias("environment_name"))
     org = organisms.select(F.col("id").alias("organism_id"),
                            F.col("common_name").alias("organism_name"), "NCBI_taxid")
     prj = projects.select(F.col("id").alias("project_id"), "project_name", "contributor",
                           "project_description")
-    return (broadcast_if_small(env, MAX_DIMENSION_ROWS),
-            broadcast_if_small(org, MAX_DIMENSION_ROWS),
-            broadcast_if_small(prj, MAX_DIMENSION_ROWS))
+    return ConditionDimensions(broadcast_if_small(env, MAX_DIMENSION_ROWS),
+                               broadcast_if_small(org, MAX_DIMENSION_ROWS),
+                               broadcast_if_small(prj, MAX_DIMENSION_ROWS))
 
 
 def observed_triples(observations: DataFrame) -> DataFrame:
@@ -75,13 +90,21 @@ def condition_attributes(observations: DataFrame, environments: DataFrame,
     Columns: env_org_proj_id, environment_name, organism_name, project_name,
     NCBI_taxid, contributor, project_description.  The observations are
     reduced to distinct triples before the (broadcast) dimension joins.
+    Dimension ids are unique, so each triple gives one row.
     """
-    env, org, prj = _dimensions(environments, organisms, projects)
+    return conditions_with(observations,
+                           condition_dimensions(environments, organisms, projects))
+
+
+def conditions_with(observations: DataFrame, dims: ConditionDimensions) -> DataFrame:
+    """:func:`condition_attributes` with prepared dimensions."""
+    env, org, prj = dims
     triples = observed_triples(observations)
     joined = triples.join(env, "environment_id").join(org, "organism_id") \
         .join(prj, "project_id")
+    # Triples are distinct and dimension ids unique, so rows are distinct already.
     return joined.select(condition_key(*CONDITION_IDS).alias("env_org_proj_id"),
-                         *CONDITION_COLUMNS[1:]).distinct()
+                         *CONDITION_COLUMNS[1:])
 
 
 def condition_lists(observations: DataFrame) -> DataFrame:
@@ -246,6 +269,13 @@ def matrix_key_check(observations: DataFrame, compounds: DataFrame,
     the condition table.  Observations are counted per (compound, triple)
     first, map-side, and only those counts are checked.
     """
+    return key_check_with(observations, compounds,
+                          condition_dimensions(environments, organisms, projects))
+
+
+def key_check_with(observations: DataFrame, compounds: DataFrame,
+                   dims: ConditionDimensions) -> DataFrame:
+    """:func:`matrix_key_check` with prepared dimensions."""
     valid = observations.where(F.col("action").isin(*VALID_ACTIONS)
                                & F.col("compound_id").isNotNull())
     counts = valid.groupBy("compound_id", *CONDITION_IDS).agg(F.count("*").alias("n"))
@@ -256,7 +286,7 @@ def matrix_key_check(observations: DataFrame, compounds: DataFrame,
         .select(F.lit("unknown_compound").alias("kind"),
                 F.col("compound_id").cast("string").alias("key_value"), "n_observations")
 
-    env, org, prj = _dimensions(environments, organisms, projects)
+    env, org, prj = dims
     triples = counts.join(known, "compound_id", "left_semi") \
         .where(F.col("environment_id").isNotNull() & F.col("organism_id").isNotNull()
                & F.col("project_id").isNotNull()) \
@@ -287,7 +317,7 @@ def observation_quarantine(observations: DataFrame, compounds: DataFrame,
     compound ids (a hot compound's partition is split at run time by adaptive
     execution); the dimension checks use broadcast id sets of bounded size.
     """
-    env, org, prj = _dimensions(environments, organisms, projects)
+    env, org, prj = condition_dimensions(environments, organisms, projects)
     known = compounds.select(F.col("id").alias("_cpd"))
     obs = observations.select("id", "compound_id", "action", "confidence", *CONDITION_IDS)
     flagged = obs.join(known, obs.compound_id == known._cpd, "left") \

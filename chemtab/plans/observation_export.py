@@ -23,11 +23,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from chemtab.operators import compounds as cp
 from chemtab.operators import observations as ob
-from chemtab.schemas import CONDITION_COLUMNS, COMPOUND_COLUMNS
+from chemtab.schemas import (COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS,
+                             CONDITION_SCHEMA)
 from chemtab.sinks.delimited import dated_name, write_delimited
+from chemtab.sources.delimited import read_delimited
 
 OBSERVATION_EXPORT_TABLES = ("observations", "environments", "organisms", "projects",
                              "compounds", "inchikey_lines")
@@ -54,9 +57,10 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
         "matrix": f"{base}/{dated_name('matrix', run_date)}",
     }
     obs, cpds = tables["observations"], tables["compounds"]
-    dims = (tables["environments"], tables["organisms"], tables["projects"])
+    dims = ob.condition_dimensions(tables["environments"], tables["organisms"],
+                                   tables["projects"])
 
-    conditions = ob.condition_attributes(obs, *dims)
+    conditions = ob.conditions_with(obs, dims)
     write_delimited(conditions, paths["conditions"], columns=CONDITION_COLUMNS)
 
     lookup = cp.inchikey_lookup(tables["inchikey_lines"])
@@ -67,15 +71,17 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
     ob.matrix_cells(obs, cpds).write.mode("overwrite").parquet(cells_path)
     cells = spark.read.parquet(cells_path)
 
-    ob.matrix_key_check(obs, cpds, *dims).write.mode("overwrite").parquet(paths["key_check"])
+    ob.key_check_with(obs, cpds, dims).write.mode("overwrite").parquet(paths["key_check"])
     problems = spark.read.parquet(paths["key_check"])
     if fail_on_problems and problems.limit(1).count() > 0:
         raise ValueError(f"key check found problems; see {paths['key_check']}")
 
-    write_matrix_tsv(cells, cpds, paths["matrix"])
+    keys = write_matrix_tsv(cells, cpds, paths["matrix"])
 
-    counted = [(name, path, spark.read.option("header", "true").option("multiLine", "true")
-                .option("quote", '"').option("escape", '"').option("sep", "\t").csv(path).count()
-                if name != "key_check" else problems.count())
+    schemas = {"conditions": CONDITION_SCHEMA, "compounds": COMPOUND_EXPORT_SCHEMA,
+               "matrix": T.StructType([T.StructField("compound_id", T.LongType())]
+                                      + [T.StructField(k, T.DoubleType()) for k in keys])}
+    counted = [(name, path, read_delimited(spark, path, schema=schemas[name]).count()
+                if name in schemas else problems.count())
                for name, path in paths.items()]
     return spark.createDataFrame(counted, "output string, path string, n_rows long")
