@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,15 +68,3 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent of a local output path (remote stores need none)."""
-    if is_local_path(path):
-        parent = os.path.dirname(path.replace("file://", "").rstrip("/"))
-        if parent:
-            os.makedirs(parent, exist_ok=True)

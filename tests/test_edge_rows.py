@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from chemtab.functions import text as tx
 from chemtab.operators import compounds as cp
