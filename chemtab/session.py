@@ -58,10 +58,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="chemtab-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    # spark.checkpoint.dir is a core setting that a running session cannot
+    # change; the context's checkpoint folder is the one place to record it.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chemtab-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
