@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 from chemtab.operators import compounds as cp
 from chemtab.operators import observations as ob
 from chemtab.plans import observation_export as oex
-from chemtab.schemas import COMPOUND_EXPORT_SCHEMA
+from chemtab.schemas import COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS
 from chemtab.session import fresh_work_dir
-from chemtab.sinks.delimited import write_delimited
+from chemtab.sinks.delimited import dated_name, publish_delimited, write_delimited
 from chemtab.sources.delimited import read_delimited
 from chemtab.sources.tables import read_table, read_tables
 
@@ -33,16 +33,28 @@ def condition_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return ob.condition_keys_per_observation(read_table(spark, data_dir, "observations"))
 
 
-def condition_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The condition table (observed triples with names and descriptions)."""
+def conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condition table (observed triples with names and descriptions), lazily."""
     t = _t(spark, data_dir, *_DIMS)
     return ob.condition_attributes(t["observations"], t["environments"], t["organisms"],
                                    t["projects"])
 
 
+def condition_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         run_date: _dt.date | None = None) -> DataFrame:
+    """The condition table, published as ``conditions_<run date>.tsv`` (7-column header).
+
+    The TSV and its exact Parquet copy go to ``out_dir`` (a fresh folder under
+    the checkpoint folder by default); returns the table's rows.
+    """
+    base = out_dir or fresh_work_dir(spark, "conditions")
+    return publish_delimited(conditions(spark, data_dir), base,
+                             dated_name("conditions", run_date), CONDITION_COLUMNS)
+
+
 def condition_limit(spark: SparkSession, data_dir: str, limit: int = 0) -> DataFrame:
     """The condition table cut to at most ``limit`` rows (all for limit <= 0)."""
-    table = condition_attributes(spark, data_dir)
+    table = conditions(spark, data_dir)
     if limit and limit > 0:
         table = table.orderBy("env_org_proj_id").limit(limit)
     return table
@@ -75,16 +87,28 @@ def inchikey_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cp.inchikey_lookup(read_table(spark, data_dir, "inchikey_lines"))
 
 
-def compounds_with_inchikey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compound table with each compound's InChIKey."""
+def compounds_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compound table with each compound's InChIKey, lazily."""
     t = _t(spark, data_dir, "compounds", "inchikey_lines")
     return cp.compounds_with_inchikey(t["compounds"], cp.inchikey_lookup(t["inchikey_lines"]))
 
 
+def compounds_with_inchikey(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            run_date: _dt.date | None = None) -> DataFrame:
+    """The compound table with InChIKeys, published as ``compounds_<run date>.tsv``.
+
+    5-column header; the TSV and its exact Parquet copy go to ``out_dir``;
+    returns the table's rows.
+    """
+    base = out_dir or fresh_work_dir(spark, "compounds")
+    return publish_delimited(compounds_table(spark, data_dir), base,
+                             dated_name("compounds", run_date), COMPOUND_COLUMNS)
+
+
 def compounds_tsv_roundtrip(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Write the compound table with InChIKeys as headed TSV and read it back."""
-    table = compounds_with_inchikey(spark, data_dir)
+    table = compounds_table(spark, data_dir)
     path = out_dir or fresh_work_dir(spark, "compounds_tsv")
     write_delimited(table, path)
     return read_delimited(spark, path, schema=COMPOUND_EXPORT_SCHEMA)

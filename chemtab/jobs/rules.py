@@ -11,7 +11,7 @@ from chemtab.operators import species as sp
 from chemtab.plans import rules_export as rex
 from chemtab.schemas import RULE_EXPORT_COLUMNS, RULE_EXPORT_SCHEMA, RULE_TABLES
 from chemtab.session import fresh_work_dir
-from chemtab.sinks.delimited import rules_export_name, write_delimited
+from chemtab.sinks.delimited import publish_delimited, rules_export_name, write_delimited
 from chemtab.sources.delimited import read_delimited
 from chemtab.sources.tables import read_table, read_tables
 
@@ -174,14 +174,36 @@ def rules_prefix_filter(spark: SparkSession, data_dir: str, diameter: int = D) -
 
 # --- the export ---------------------------------------------------------------
 
-def rules_any(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:
-    """The any-mode rule export of one diameter."""
-    return rex.rules_table(_t(spark, data_dir, *RULE_TABLES), diameter, "any")
+def rules_export(spark: SparkSession, data_dir: str, diameter: int | None = D,
+                 mode: str = "any", limit: int = 0) -> DataFrame:
+    """The rule export of one diameter (all for ``None``) as a lazy DataFrame."""
+    return rex.rules_table(_t(spark, data_dir, *RULE_TABLES), diameter, mode, limit)
 
 
-def rules_seed(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:
-    """The seed-mode rule export of one diameter."""
-    return rex.rules_table(_t(spark, data_dir, *RULE_TABLES), diameter, "seed")
+def _publish_rules(spark: SparkSession, data_dir: str, diameter: int, mode: str,
+                   out_dir: str | None, limit: int) -> DataFrame:
+    table = rules_export(spark, data_dir, diameter, mode, limit)
+    base = out_dir or fresh_work_dir(spark, f"rules_{mode}_export")
+    prefix = "rules" if mode == "any" else "seed_rules"
+    return publish_delimited(table, base, rules_export_name(diameter, limit, prefix),
+                             RULE_EXPORT_COLUMNS)
+
+
+def rules_any(spark: SparkSession, data_dir: str, diameter: int = D,
+              out_dir: str | None = None, limit: int = 0) -> DataFrame:
+    """The any-mode rule export of one diameter, published as TSV.
+
+    Writes ``rules_dia<D>_<cap>.tsv`` (19-column header, ``cap`` = ``all`` or
+    the row cap) and its exact Parquet copy into ``out_dir`` (a fresh folder
+    under the checkpoint folder by default); returns the exported rows.
+    """
+    return _publish_rules(spark, data_dir, diameter, "any", out_dir, limit)
+
+
+def rules_seed(spark: SparkSession, data_dir: str, diameter: int = D,
+               out_dir: str | None = None, limit: int = 0) -> DataFrame:
+    """The seed-mode rule export of one diameter, published as ``seed_rules_dia<D>_<cap>.tsv``."""
+    return _publish_rules(spark, data_dir, diameter, "seed", out_dir, limit)
 
 
 def rules_limit(spark: SparkSession, data_dir: str, diameter: int = D,
@@ -205,7 +227,7 @@ def rules_point_lookup(spark: SparkSession, data_dir: str, repo_rxn_id: str = LO
 
 def rule_name(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:
     """Readable names of the export's rules."""
-    return rules_any(spark, data_dir, diameter).select(
+    return rules_export(spark, data_dir, diameter).select(
         "reaction_id", "rule_substrate_id", "direction", "isStereo", "Name")
 
 

@@ -38,7 +38,7 @@ def test_no_python_in_plans(spark, small_dir, name):
 
 
 def test_diameter_filter_reaches_both_scans(spark, small_dir):
-    text = plan_text(rules.rules_any(spark, small_dir))
+    text = plan_text(rules.rules_export(spark, small_dir))
     assert text.count("EqualTo(diameter,16)") >= 2
 
 
@@ -49,12 +49,12 @@ def test_any_mode_has_no_outer_join_on_reaction_info(spark, small_dir):
         assert len(lines) == 1
         return lines[0]
 
-    assert "Inner" in info_join(rules.rules_any(spark, small_dir))
-    assert "LeftOuter" in info_join(rules.rules_seed(spark, small_dir))
+    assert "Inner" in info_join(rules.rules_export(spark, small_dir))
+    assert "LeftOuter" in info_join(rules.rules_export(spark, small_dir, mode="seed"))
 
 
 def test_condition_table_reads_only_ids(spark, small_dir):
-    text = plan_text(observations.condition_attributes(spark, small_dir))
+    text = plan_text(observations.conditions(spark, small_dir))
     assert "ReadSchema: struct<environment_id:bigint,organism_id:bigint,project_id:bigint>" in text
 
 

@@ -8,7 +8,10 @@ import os
 
 from pyspark.sql import types as T
 
-from chemtab.sinks.delimited import dated_name, rules_export_name, write_delimited
+from chemtab.jobs import observations, rules
+from chemtab.schemas import COMPOUND_COLUMNS, CONDITION_COLUMNS, RULE_EXPORT_COLUMNS
+from chemtab.sinks.delimited import (dated_name, publish_delimited, rules_export_name,
+                                     write_delimited)
 from chemtab.sources.delimited import read_delimited, read_name_key_file
 
 SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType()),
@@ -69,3 +72,33 @@ def test_output_names():
     assert rules_export_name(16, 0) == "rules_dia16_all.tsv"
     assert rules_export_name(16, 200) == "rules_dia16_200.tsv"
     assert rules_export_name(None, -1) == "rules_diaall_all.tsv"
+
+
+def _header_of(path: str) -> str:
+    parts = sorted(glob.glob(os.path.join(path, "part-*")))
+    assert parts
+    with open(parts[0], encoding="utf-8") as f:
+        return f.readline().rstrip("\n")
+
+
+def test_publish_keeps_empty_text_apart_from_null(spark, tmp_path):
+    df = spark.createDataFrame(AWKWARD, SCHEMA)
+    got = publish_delimited(df, str(tmp_path), "awkward.tsv", ["n", "name"])
+    assert got.columns == ["n", "name"]
+    assert {r.n: r.name for r in got.collect()} == {n: name for name, n, _ in AWKWARD}
+    assert _header_of(str(tmp_path / "awkward.tsv")) == "n\tname"
+    assert os.path.isdir(tmp_path / "awkward.parquet")
+
+
+def test_exports_publish_named_files(spark, small_dir, tmp_path):
+    day = dt.date(2024, 5, 1)
+    out = str(tmp_path)
+    exported = rules.rules_any(spark, small_dir, out_dir=out)
+    assert exported.count() == rules.rules_export(spark, small_dir).count()
+    assert _header_of(f"{out}/rules_dia16_all.tsv") == "\t".join(RULE_EXPORT_COLUMNS)
+    rules.rules_seed(spark, small_dir, out_dir=out)
+    assert _header_of(f"{out}/seed_rules_dia16_all.tsv") == "\t".join(RULE_EXPORT_COLUMNS)
+    observations.condition_attributes(spark, small_dir, out_dir=out, run_date=day)
+    assert _header_of(f"{out}/conditions_2024-05-01.tsv") == "\t".join(CONDITION_COLUMNS)
+    observations.compounds_with_inchikey(spark, small_dir, out_dir=out, run_date=day)
+    assert _header_of(f"{out}/compounds_2024-05-01.tsv") == "\t".join(COMPOUND_COLUMNS)
