@@ -65,6 +65,12 @@ def condition_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ob.condition_lists(read_table(spark, data_dir, "observations"))
 
 
+def condition_list_pieces(spark: SparkSession, data_dir: str,
+                          ids_per_piece: int = ob.IDS_PER_PIECE) -> DataFrame:
+    """Per condition key, its observations in id order, in pieces of bounded size."""
+    return ob.condition_list_pieces(read_table(spark, data_dir, "observations"), ids_per_piece)
+
+
 # --- compounds ------------------------------------------------------------------
 
 def compound_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtab.functions.text import cell_value, condition_key
@@ -33,6 +33,9 @@ CONDITION_IDS = ("environment_id", "organism_id", "project_id")
 # Bound on the number of condition columns of the wide matrix (Spark's own
 # default bound for pivot values).
 MAX_CONDITIONS = 10_000
+# Width of the observation id range of one piece of a split condition list,
+# hence the most entries a piece can hold.
+IDS_PER_PIECE = 100_000
 # Bound on the fixed dimension tables (environments, organisms, projects)
 # below which they are broadcast.
 MAX_DIMENSION_ROWS = 100_000
@@ -112,7 +115,8 @@ def condition_lists(observations: DataFrame) -> DataFrame:
 
     Entries are sorted by observation id; unknown actions and nulls are kept.
     The list of one condition is one output row by definition, so its size is
-    the size of that condition's share of the data.
+    the size of that condition's share of the data; at scale use
+    :func:`condition_list_pieces`, which bounds every row.
     """
     keyed = observations.where(F.col("environment_id").isNotNull()
                                & F.col("organism_id").isNotNull()
@@ -124,22 +128,71 @@ def condition_lists(observations: DataFrame) -> DataFrame:
                           F.size("entries").cast("long").alias("n_entries"))
 
 
+def list_pieces(keyed: DataFrame, ids_per_piece: int = IDS_PER_PIECE) -> DataFrame:
+    """Observations of each condition in pieces of bounded size, in id order.
+
+    ``keyed`` has ``env_org_proj_id`` (non-null) and the observation columns
+    ``id, compound_id, action, confidence``.  A piece holds the observations
+    of one key whose ids share ``id div ids_per_piece``; ids are unique, so no
+    piece has more than ``ids_per_piece`` entries however large the key's
+    share of the data.  Columns: ``env_org_proj_id, piece, first_pos`` (the
+    1-based position of the piece's first entry in the key's whole list),
+    ``entries`` (sorted by id) and ``n_entries``.  The positions come from a
+    running sum over per-piece counts, so only one small row per piece is
+    ever ordered within a key.
+    """
+    width = int(ids_per_piece)
+    # Integral floor division, exact for every bigint id (also negative ones).
+    pieced = keyed.withColumn("piece", F.expr(f"(id - pmod(id, {width})) div {width}"))
+    grouped = pieced.groupBy("env_org_proj_id", "piece").agg(
+        F.array_sort(F.collect_list(F.struct("id", "compound_id", "action", "confidence")))
+        .alias("entries"))
+    counts = pieced.groupBy("env_org_proj_id", "piece").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("env_org_proj_id").orderBy("piece") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("env_org_proj_id", "piece", "n",
+                            (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1)
+                            .alias("first_pos"))
+    return grouped.join(offsets, ["env_org_proj_id", "piece"]).select(
+        "env_org_proj_id", "piece", "first_pos", "entries",
+        F.col("n").alias("n_entries"))
+
+
+def condition_list_pieces(observations: DataFrame,
+                          ids_per_piece: int = IDS_PER_PIECE) -> DataFrame:
+    """:func:`condition_lists` split into bounded pieces (see :func:`list_pieces`).
+
+    Concatenating a key's ``entries`` in ``piece`` order gives its whole list.
+    This is the form to use at scale: a whole list is one row, and a
+    condition holding a large share of the observations makes a row no task
+    can hold.
+    """
+    keyed = observations.select("id", "compound_id", "action", "confidence",
+                                condition_key(*CONDITION_IDS).alias("env_org_proj_id")) \
+        .where(F.col("env_org_proj_id").isNotNull())
+    return list_pieces(keyed, ids_per_piece)
+
+
 def explode_condition_lists(lists: DataFrame) -> DataFrame:
     """Comma-joined text lists per condition back to one typed row per observation.
 
     Input columns: ``env_org_proj_id, cpd_ids, actions, confidences`` (texts
-    aligned by position; an empty element stands for null).  Output:
+    aligned by position; an empty element stands for null) and, when a
+    condition's lists come in several pieces, ``first_pos``: the position of
+    the piece's first element in the whole list (1 when absent).  Output:
     ``env_org_proj_id, pos`` (1-based), ``compound_id`` (bigint), ``action``,
     ``confidence`` (double).  Non-empty text that does not parse is an error
     (ANSI casts).
     """
-    split = lists.select("env_org_proj_id", F.split("cpd_ids", ",").alias("c"),
+    first = F.col("first_pos") if "first_pos" in lists.columns else F.lit(1)
+    split = lists.select("env_org_proj_id", first.cast("long").alias("first"),
+                         F.split("cpd_ids", ",").alias("c"),
                          F.split("actions", ",").alias("a"),
                          F.split("confidences", ",").alias("v"))
-    zipped = split.select("env_org_proj_id", F.arrays_zip("c", "a", "v").alias("z"))
-    exploded = zipped.select("env_org_proj_id", F.posexplode("z").alias("p", "e"))
+    zipped = split.select("env_org_proj_id", "first", F.arrays_zip("c", "a", "v").alias("z"))
+    exploded = zipped.select("env_org_proj_id", "first", F.posexplode("z").alias("p", "e"))
     return exploded.select(
-        "env_org_proj_id", (F.col("p") + 1).cast("int").alias("pos"),
+        "env_org_proj_id", (F.col("first") + F.col("p")).cast("int").alias("pos"),
         _parse(F.col("e.c"), "long").alias("compound_id"), F.col("e.a").alias("action"),
         _parse(F.col("e.v"), "double").alias("confidence"))
 

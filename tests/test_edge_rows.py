@@ -244,3 +244,36 @@ def test_reaction_lists_distinct_and_null_free(spark):
     assert info[100].rxn_substrate_ids == "cpdS" and info[100].rxn_substrate_inchis == "KS"
     assert info[102].ec_numbers == "2.7.1.-" and info[102].rxn_substrate_ids is None
     assert info[101].ec_numbers is None
+
+
+def test_condition_list_pieces_rebuild_whole_lists(spark):
+    # Made-up observations: one hot condition spread over many id ranges,
+    # negative and boundary ids, nulls and unknown actions.
+    rows = [(i, 100 + i % 3, 1, 2, 3, "I" if i % 2 else "X", 0.5) for i in range(-9, 40)]
+    rows += [(40, None, 1, 2, 4, None, None), (41, 7, None, 2, 3, "E", 0.1),
+             (50, 8, 1, 2, 4, "E", None), (59, 9, 1, 2, 4, "D", 0.2)]
+    obs = spark.createDataFrame(rows, S.OBSERVATIONS)
+    whole = {r.env_org_proj_id: [tuple(e) for e in r.entries]
+             for r in ob.condition_lists(obs).collect()}
+    rebuilt = {}
+    for r in ob.condition_list_pieces(obs, 10).orderBy("env_org_proj_id", "piece").collect():
+        entries = rebuilt.setdefault(r.env_org_proj_id, [])
+        assert r.first_pos == len(entries) + 1
+        assert r.n_entries == len(r.entries) <= 10
+        ids = [e[0] for e in r.entries]
+        assert all(i // 10 == r.piece for i in ids)
+        entries.extend(tuple(e) for e in r.entries)
+    assert rebuilt == whole
+    assert set(whole) == {"eop_E1-O2-P3", "eop_E1-O2-P4"}
+
+
+def test_explode_pieces_continue_positions(spark):
+    lists = spark.createDataFrame(
+        [("k", 1, "5,,7", "I,E,N", "0.5,1e-05,0.0"), ("k", 4, "9", "D", "0.25")],
+        "env_org_proj_id string, first_pos long, cpd_ids string, actions string, "
+        "confidences string")
+    got = sorted(tuple(r) for r in ob.explode_condition_lists(lists).collect())
+    assert got == [("k", 1, 5, "I", 0.5), ("k", 2, None, "E", 1e-05), ("k", 3, 7, "N", 0.0),
+                   ("k", 4, 9, "D", 0.25)]
+    plain = lists.drop("first_pos").where("cpd_ids = '9'")
+    assert [r.pos for r in ob.explode_condition_lists(plain).collect()] == [1]
