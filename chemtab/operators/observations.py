@@ -261,15 +261,39 @@ def matrix_limit(cells: DataFrame, max_conditions: int) -> DataFrame:
     return cells.join(chosen, "env_org_proj_id", "left_semi").select(*cells.columns)
 
 
-def _cells_per_compound(cells: DataFrame) -> DataFrame:
-    """``compound_id, cells``: a key -> (action, value) map per compound.
+_CELL = "struct<action:string,value:double>"
 
-    A compound has at most one cell per condition key, so each map is bounded
-    by the (checked) number of keys.
+
+def _dense_per_compound(cells: DataFrame, compounds: DataFrame, keys: list[str]) -> DataFrame:
+    """``compound_id, dense``: every compound with one cell slot per key.
+
+    ``dense[i]`` is the ``(action, value)`` of the compound's cell under
+    ``keys[i]``, null where it has none; ``dense`` is null for a compound
+    without any cell.  Each cell's key position comes from a broadcast join
+    with the key table (bounded by :data:`MAX_CONDITIONS` when the keys come
+    from :func:`condition_keys`).  Per compound, the cells are sorted by
+    position and each is preceded by nulls for the empty slots before it, so
+    building a row is linear in the number of keys (a map lookup per key
+    would scan the map each time).  Only the cells and the compound ids are
+    shuffled, once, by compound.
     """
-    return cells.groupBy("compound_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            "env_org_proj_id", F.struct("action", "value")))).alias("cells"))
+    index = cells.sparkSession.createDataFrame(
+        list(enumerate(keys)), "_pos int, env_org_proj_id string")
+    placed = cells.join(F.broadcast(index), "env_org_proj_id", "inner")
+    grouped = placed.groupBy("compound_id").agg(
+        F.array_sort(F.collect_list(F.struct("_pos", "action", "value"))).alias("_cells"))
+    empty = F.lit(None).cast(_CELL)
+
+    def slot_run(cell, i):
+        before = F.coalesce(F.get(F.col("_cells"), i - 1)["_pos"], F.lit(-1))
+        return F.concat(F.array_repeat(empty, cell["_pos"] - before - 1),
+                        F.array(F.struct(cell["action"].alias("action"),
+                                         cell["value"].alias("value")).cast(_CELL)))
+
+    filled = F.flatten(F.transform("_cells", slot_run))
+    dense = F.concat(filled, F.array_repeat(empty, F.lit(len(keys)) - F.size(filled)))
+    ids = compounds.select(F.col("id").alias("compound_id"))
+    return ids.join(grouped.select("compound_id", dense.alias("dense")), "compound_id", "left")
 
 
 def matrix_dense_cells(cells: DataFrame, compounds: DataFrame,
@@ -277,22 +301,25 @@ def matrix_dense_cells(cells: DataFrame, compounds: DataFrame,
     """Dense long matrix: every compound with every condition key of ``cells``.
 
     Columns: compound_id, env_org_proj_id, observed, action, value.  Cells
-    are grouped per compound and joined to the compound ids; the dense rows
-    are then generated locally from the (bounded) key list, so only the
-    compound ids and the observed cells are shuffled.
+    are placed in a per-compound slot array (see :func:`_dense_per_compound`),
+    and the dense rows are generated locally by zipping it with the (bounded)
+    key list, so only the compound ids and the observed cells are shuffled.
     """
     keys = condition_keys(cells) if keys is None else keys
-    per_compound = _cells_per_compound(cells)
-    ids = compounds.select(F.col("id").alias("compound_id"))
-    joined = ids.join(per_compound, "compound_id", "left")
-    key_array = F.array(*[F.lit(k) for k in keys]) if keys else \
-        F.array().cast("array<string>")
-    dense = joined.select("compound_id", "cells",
-                          F.explode(key_array).alias("env_org_proj_id"))
-    cell = F.col("cells")[F.col("env_org_proj_id")]
-    return dense.select("compound_id", "env_org_proj_id",
-                        cell.isNotNull().alias("observed"),
-                        cell["action"].alias("action"), cell["value"].alias("value"))
+    if not keys:
+        return compounds.sparkSession.createDataFrame(
+            [], "compound_id bigint, env_org_proj_id string, observed boolean, "
+                "action string, value double")
+    per_compound = _dense_per_compound(cells, compounds, keys)
+    slots = F.coalesce(F.col("dense"), F.array_repeat(F.lit(None).cast(_CELL), len(keys)))
+    zipped = per_compound.select(
+        "compound_id",
+        F.explode(F.arrays_zip(F.array(*[F.lit(k) for k in keys]).alias("k"),
+                               slots.alias("c"))).alias("z"))
+    cell = F.col("z.c")
+    return zipped.select("compound_id", F.col("z.k").alias("env_org_proj_id"),
+                         cell.isNotNull().alias("observed"),
+                         cell["action"].alias("action"), cell["value"].alias("value"))
 
 
 def matrix_wide(cells: DataFrame, compounds: DataFrame,
@@ -301,14 +328,14 @@ def matrix_wide(cells: DataFrame, compounds: DataFrame,
 
     One row per compound of the compound table, observed or not; a cell is
     null when unobserved or not detected (N, D).  Columns follow the sorted
-    key order.
+    key order; column ``i`` reads slot ``i`` of the per-compound slot array.
     """
     keys = condition_keys(cells) if keys is None else keys
-    per_compound = _cells_per_compound(cells)
-    ids = compounds.select(F.col("id").alias("compound_id"))
-    joined = ids.join(per_compound, "compound_id", "left")
-    return joined.select("compound_id",
-                         *[F.col("cells")[F.lit(k)]["value"].alias(k) for k in keys])
+    if not keys:
+        return compounds.select(F.col("id").alias("compound_id"))
+    per_compound = _dense_per_compound(cells, compounds, keys)
+    return per_compound.select(
+        "compound_id", *[F.col("dense")[i]["value"].alias(k) for i, k in enumerate(keys)])
 
 
 def matrix_key_check(observations: DataFrame, compounds: DataFrame,

@@ -277,3 +277,30 @@ def test_explode_pieces_continue_positions(spark):
                    ("k", 4, 9, "D", 0.25)]
     plain = lists.drop("first_pos").where("cpd_ids = '9'")
     assert [r.pos for r in ob.explode_condition_lists(plain).collect()] == [1]
+
+
+def test_wide_and_dense_match_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    keys = [f"eop_E{e}-O1-P1" for e in range(12)]
+    # Made-up sparse cells: random gaps, a key without cells (E5), cells of a
+    # key outside the list (E99), and compounds without any cell.
+    cells = [(c, k, rnd.choice("IEND"), rnd.choice([None, rnd.random()]))
+             for c in range(1, 31) for k in keys + ["eop_E99-O1-P1"]
+             if k != "eop_E5-O1-P1" and rnd.random() < 0.3]
+    cells_df = spark.createDataFrame(
+        cells, "compound_id bigint, env_org_proj_id string, action string, value double")
+    compounds = spark.createDataFrame([(i, f"c{i}", "C1", 1.0) for i in range(1, 36)],
+                                      S.COMPOUNDS)
+    want = {(c, k): (a, v) for c, k, a, v in cells if k in keys}
+    wide = ob.matrix_wide(cells_df, compounds, keys).collect()
+    assert len(wide) == 35
+    for row in wide:
+        for k in keys:
+            assert row[k] == want.get((row.compound_id, k), (None, None))[1]
+    dense = ob.matrix_dense_cells(cells_df, compounds, keys).collect()
+    assert len(dense) == 35 * len(keys)
+    for r in dense:
+        cell = want.get((r.compound_id, r.env_org_proj_id))
+        assert r.observed == (cell is not None)
+        assert (r.action, r.value) == (cell or (None, None))
