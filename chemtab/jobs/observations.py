@@ -142,26 +142,37 @@ def matrix_limit(spark: SparkSession, data_dir: str,
     return ob.matrix_limit(cells, max_conditions)
 
 
+def _written_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(cells, compounds)``: matrix cells written once as a table and read back.
+
+    The wide and dense layouts read the cells twice (their condition keys,
+    then the cells themselves); the written table spares a second pass over
+    the observations and cuts the lineage.
+    """
+    t = _t(spark, data_dir, "observations", "compounds")
+    path = fresh_work_dir(spark, "matrix_cells")
+    ob.matrix_cells(t["observations"], t["compounds"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), t["compounds"]
+
+
 def matrix_dense_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense long matrix: every compound with every observed condition key."""
-    t = _t(spark, data_dir, "observations", "compounds")
-    return ob.matrix_dense_cells(ob.matrix_cells(t["observations"], t["compounds"]),
-                                 t["compounds"])
+    cells, compounds = _written_cells(spark, data_dir)
+    return ob.matrix_dense_cells(cells, compounds)
 
 
 def matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide matrix: one row per compound, one column per condition key."""
-    t = _t(spark, data_dir, "observations", "compounds")
-    return ob.matrix_wide(ob.matrix_cells(t["observations"], t["compounds"]), t["compounds"])
+    cells, compounds = _written_cells(spark, data_dir)
+    return ob.matrix_wide(cells, compounds)
 
 
 def matrix_wide_tsv_export(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Write the wide matrix as TSV (compound_id and condition keys) and read it back."""
-    t = _t(spark, data_dir, "observations", "compounds")
+    cells, compounds = _written_cells(spark, data_dir)
     path = out_dir or fresh_work_dir(spark, "matrix_tsv")
-    keys = oex.write_matrix_tsv(ob.matrix_cells(t["observations"], t["compounds"]),
-                                t["compounds"], path)
+    keys = oex.write_matrix_tsv(cells, compounds, path)
     schema = T.StructType([T.StructField("compound_id", T.LongType())]
                           + [T.StructField(k, T.DoubleType()) for k in keys])
     return read_delimited(spark, path, schema=schema)
