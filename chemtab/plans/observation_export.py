@@ -6,14 +6,16 @@ Steps:
 2. InChIKey dictionary from the name list, compound table with keys
    (5 columns) -> ``compounds_<date>.tsv``;
 3. matrix cells, written once as a Parquet table in the output folder, which
-   cuts the lineage: the key check and the wide matrix both read that table
-   instead of recomputing it from the observations;
+   cuts the lineage: the condition keys and the wide matrix both read that
+   table instead of recomputing it from the observations;
 4. key check (observed compounds and conditions without a matching row)
    -> ``key_check_<date>``; it runs before the matrix is written, and
    ``fail_on_problems`` stops the export when it finds any;
 5. wide matrix, ``compound_id`` plus one column per condition key
    -> ``matrix_<date>.tsv``.
 
+Steps 1 to 4 are independent and run concurrently; step 5 follows the check.
+
 Every output is a folder of part files with a header each; none is funnelled
 through a single task.
 """
@@ -29,6 +31,7 @@ from chemtab.operators import compounds as cp
 from chemtab.operators import observations as ob
 from chemtab.schemas import (COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS,
                              CONDITION_SCHEMA)
+from chemtab.session import run_concurrently
 from chemtab.sinks.delimited import dated_name, write_delimited
 from chemtab.sources.delimited import read_delimited
 
@@ -61,27 +64,33 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
                                    tables["projects"])
 
     conditions = ob.conditions_with(obs, dims)
-    write_delimited(conditions, paths["conditions"], columns=CONDITION_COLUMNS)
-
     lookup = cp.inchikey_lookup(tables["inchikey_lines"])
-    write_delimited(cp.compounds_with_inchikey(cpds, lookup), paths["compounds"],
-                    columns=COMPOUND_COLUMNS)
-
+    compounds = cp.compounds_with_inchikey(cpds, lookup)
     cells_path = f"{base}/_matrix_cells"
-    ob.matrix_cells(obs, cpds).write.mode("overwrite").parquet(cells_path)
-    cells = spark.read.parquet(cells_path)
 
-    ob.key_check_with(obs, cpds, dims).write.mode("overwrite").parquet(paths["key_check"])
+    # The condition table, the compound table, the cells and the key check do
+    # not depend on each other; their jobs run side by side.
+    run_concurrently(
+        lambda: write_delimited(conditions, paths["conditions"], columns=CONDITION_COLUMNS),
+        lambda: write_delimited(compounds, paths["compounds"], columns=COMPOUND_COLUMNS),
+        lambda: ob.matrix_cells(obs, cpds).write.mode("overwrite").parquet(cells_path),
+        lambda: ob.key_check_with(obs, cpds, dims).write.mode("overwrite")
+        .parquet(paths["key_check"]))
     problems = spark.read.parquet(paths["key_check"])
     if fail_on_problems and problems.limit(1).count() > 0:
         raise ValueError(f"key check found problems; see {paths['key_check']}")
 
-    keys = write_matrix_tsv(cells, cpds, paths["matrix"])
+    keys = write_matrix_tsv(spark.read.parquet(cells_path), cpds, paths["matrix"])
 
     schemas = {"conditions": CONDITION_SCHEMA, "compounds": COMPOUND_EXPORT_SCHEMA,
                "matrix": T.StructType([T.StructField("compound_id", T.LongType())]
                                       + [T.StructField(k, T.DoubleType()) for k in keys])}
-    counted = [(name, path, read_delimited(spark, path, schema=schemas[name]).count()
-                if name in schemas else problems.count())
-               for name, path in paths.items()]
+
+    def count_of(name: str, path: str):
+        if name in schemas:
+            return lambda: read_delimited(spark, path, schema=schemas[name]).count()
+        return problems.count
+
+    counts = run_concurrently(*[count_of(name, path) for name, path in paths.items()])
+    counted = [(name, path, n) for (name, path), n in zip(paths.items(), counts)]
     return spark.createDataFrame(counted, "output string, path string, n_rows long")

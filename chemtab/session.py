@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import InheritableThread
 from pyspark.sql import SparkSession
 
 # Settings that matter for this workload at any scale: adaptive execution
@@ -68,3 +71,32 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(*steps: Callable[[], Any]) -> list[Any]:
+    """Run independent driver-side steps (each submitting Spark jobs) at the same time.
+
+    Spark runs the jobs of different driver threads side by side, so one
+    step's small or skewed stages no longer leave the cluster idle while the
+    others wait.  Threads inherit the session's local properties.  Returns
+    the steps' results in order; the first failure is raised after all
+    steps have finished.
+    """
+    results: list[Any] = [None] * len(steps)
+    errors: list[BaseException | None] = [None] * len(steps)
+
+    def runner(i: int, step: Callable[[], Any]) -> None:
+        try:
+            results[i] = step()
+        except BaseException as exc:  # re-raised in the calling thread below
+            errors[i] = exc
+
+    threads = [InheritableThread(target=runner, args=(i, step)) for i, step in enumerate(steps)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    for exc in errors:
+        if exc is not None:
+            raise exc
+    return results

@@ -102,3 +102,21 @@ def test_exports_publish_named_files(spark, small_dir, tmp_path):
     assert _header_of(f"{out}/conditions_2024-05-01.tsv") == "\t".join(CONDITION_COLUMNS)
     observations.compounds_with_inchikey(spark, small_dir, out_dir=out, run_date=day)
     assert _header_of(f"{out}/compounds_2024-05-01.tsv") == "\t".join(COMPOUND_COLUMNS)
+
+
+def test_concurrent_steps_keep_order_and_raise(spark):
+    from chemtab.session import run_concurrently
+
+    df = spark.range(100)
+    got = run_concurrently(lambda: df.count(), lambda: df.where("id < 10").count(), lambda: 7)
+    assert got == [100, 10, 7]
+
+    def boom():
+        raise RuntimeError("step failed")
+
+    try:
+        run_concurrently(lambda: df.count(), boom)
+    except RuntimeError as exc:
+        assert "step failed" in str(exc)
+    else:
+        raise AssertionError("the failing step was not reported")
