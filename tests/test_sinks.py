@@ -120,3 +120,19 @@ def test_concurrent_steps_keep_order_and_raise(spark):
         assert "step failed" in str(exc)
     else:
         raise AssertionError("the failing step was not reported")
+
+
+def test_export_stops_before_the_matrix_on_problems(spark, odd_dir, tmp_path):
+    from chemtab.plans.observation_export import OBSERVATION_EXPORT_TABLES, export_observations
+    from chemtab.sources.tables import read_tables
+
+    tables = read_tables(spark, odd_dir, OBSERVATION_EXPORT_TABLES)
+    day = dt.date(2024, 5, 1)
+    try:
+        export_observations(spark, tables, str(tmp_path), day, fail_on_problems=True)
+    except ValueError as exc:
+        assert "key check found problems" in str(exc)
+    else:
+        raise AssertionError("the odd data has unknown compounds; the export must stop")
+    assert os.path.isdir(tmp_path / "key_check_2024-05-01")
+    assert not os.path.exists(tmp_path / "matrix_2024-05-01.tsv")
