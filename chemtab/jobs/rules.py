@@ -22,6 +22,13 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, names)
 
 
+# --- scans --------------------------------------------------------------------
+
+def scan_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chemical species table, read with its fixed schema."""
+    return read_table(spark, data_dir, "chemical_species")
+
+
 # --- identifiers --------------------------------------------------------------
 
 def compound_repo_id(spark: SparkSession, data_dir: str) -> DataFrame:
