@@ -34,6 +34,7 @@ from chemtab.operators.joins import HOT_KEY_ROWS, split_hot_join
 from chemtab.operators.reactions import reaction_info, reactions_named
 from chemtab.operators.rules import rule_product_groups, rules_of_diameter
 from chemtab.operators.species import check_mode, named_species
+from chemtab.plans.ordering import first_rows
 from chemtab.schemas import RULE_EXPORT_COLUMNS, RULE_KEY
 
 DEFAULT_DIAMETER = 16
@@ -103,12 +104,11 @@ def rules_table(tables: dict[str, DataFrame], diameter: int | None = DEFAULT_DIA
     """The rule export as a DataFrame with the 19 export columns.
 
     ``limit > 0`` keeps the first ``limit`` rows in :data:`LIMIT_ORDER`
-    (nulls first); Spark computes it as a top-k per task and a final merge.
+    (nulls first): a top-k for report-sized caps, a distributed cut over a
+    sorted, written table for large ones (see :mod:`chemtab.plans.ordering`).
     """
-    out = rules_detail(tables, diameter, mode, hot_key_rows)
-    if limit and limit > 0:
-        out = out.orderBy(*[F.col(c).asc_nulls_first() for c in LIMIT_ORDER]).limit(limit)
-    return out.select(*RULE_EXPORT_COLUMNS)
+    out = rules_detail(tables, diameter, mode, hot_key_rows).select(*RULE_EXPORT_COLUMNS)
+    return first_rows(out, [F.col(c).asc_nulls_first() for c in LIMIT_ORDER], limit)
 
 
 def rules_point_lookup(tables: dict[str, DataFrame], repo_rxn_id: str, substrate_cpd: str,

@@ -136,3 +136,32 @@ def test_dropped_plus_kept_is_every_rule(spark, odd_dir):
     kept = rex.rules_table(tables, 16, "any").count()
     dropped = rex.rules_dropped_report(tables, 16).count()
     assert kept + dropped == tables["rules"].where("diameter = 16").count()
+
+
+def test_distributed_first_rows_equal_top_k(spark, small_dir, tmp_path):
+    from chemtab.plans.ordering import first_rows
+
+    # Made-up rows: nulls in the order columns, ties, more rows than one partition.
+    rows = [(i % 17 if i % 5 else None, f"v{i % 7}", i) for i in range(400)]
+    df = spark.createDataFrame(rows, "a int, b string, c int").repartition(6)
+    order = [F.col("a").asc_nulls_first(), F.col("b"), F.col("c").desc()]
+    # Keep the sort's partitions apart so that the offsets span several of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for n in (1, 37, 399, 400, 1000):
+            direct = first_rows(df, order, n)
+            cut = str(tmp_path / f"cut{n}")
+            spread = first_rows(df, order, n, direct_max=0, work_dir=cut)
+            assert spread.columns == df.columns
+            assert as_bag(spread.collect()) == as_bag(direct.collect())
+        parts = spark.read.parquet(cut).select(F.shiftright("_order_id", 33)).distinct().count()
+        assert parts > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tables = read_tables(spark, small_dir, RULE_TABLES)
+    export = rex.rules_table(tables, 16, "any")
+    rule_order = [F.col(c).asc_nulls_first() for c in rex.LIMIT_ORDER]
+    n = export.count() - 3
+    assert as_bag(first_rows(export, rule_order, n, direct_max=0,
+                             work_dir=str(tmp_path / "rules")).collect()) \
+        == as_bag(first_rows(export, rule_order, n).collect())
