@@ -16,6 +16,11 @@ NULL_KEY_SPREAD = 1024
 # At most this many keys are split; any other key takes the plain join path,
 # which gives the same rows, only less evenly spread.
 MAX_HOT_KEYS = 10_000
+# Keys are counted on a sample in which a key right at the hot threshold is
+# expected this many times; a key far above it (the skew that matters) is
+# found with certainty for all practical purposes.
+SAMPLE_HITS_AT_THRESHOLD = 100
+SAMPLE_SEED = 17
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -33,16 +38,23 @@ def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int = HOT_KEY_ROWS,
              max_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """``_hot_key, _buckets``: keys of ``fact`` with more than ``rows_per_bucket`` rows.
 
-    The count is combined map-side, so it ships one partial count per key and
-    task.  Only the ``max_keys`` heaviest keys are returned, so the result has
-    a fixed size bound and may be broadcast.
+    Rows are counted on a seeded Bernoulli sample (the whole table when
+    ``rows_per_bucket`` is small), scaled back up: a sample is filtered in
+    each task without a shuffle, and only the sampled keys are aggregated, so
+    finding the skew does not cost a shuffle of every key of a table whose
+    keys are nearly unique.  The estimate only decides how widely a key is
+    spread, never which rows join.  Only the ``max_keys`` heaviest keys are
+    returned, so the result has a fixed size bound and may be broadcast.
     """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count() \
-        .where(F.col("count") > F.lit(rows_per_bucket))
+    fraction = min(1.0, SAMPLE_HITS_AT_THRESHOLD / max(rows_per_bucket, 1))
+    rows = fact.select(key).where(F.col(key).isNotNull())
+    if fraction < 1.0:
+        rows = rows.sample(fraction=fraction, seed=SAMPLE_SEED)
+    estimate = F.col("count") / F.lit(fraction)
+    counts = rows.groupBy(key).count().where(estimate > F.lit(rows_per_bucket))
     top = counts.orderBy(F.col("count").desc()).limit(max_keys)
     return top.select(F.col(key).alias("_hot_key"),
-                      F.ceil(F.col("count") / F.lit(rows_per_bucket)).cast("int")
-                      .alias("_buckets"))
+                      F.ceil(estimate / F.lit(rows_per_bucket)).cast("int").alias("_buckets"))
 
 
 def split_hot_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -62,3 +62,17 @@ def test_compound_lookup_with_split_names(spark, odd_dir):
     split = cp.compounds_with_inchikey(t["compounds"], lookup, hot_key_rows=1)
     plain = cp.compounds_with_inchikey(t["compounds"], lookup, hot_key_rows=10**12)
     assert as_bag(split.collect()) == as_bag(plain.collect())
+
+
+def test_hot_keys_from_a_sample(spark):
+    # Made-up keys: one key with 30,000 rows, 20,000 unique keys.
+    fact = spark.range(50_000).select(
+        F.when(F.col("id") < 30_000, F.lit(-1)).otherwise(F.col("id")).alias("k"))
+    # At 1,000 rows per bucket the count runs on a 10 % sample.
+    found = {r._hot_key: r._buckets for r in hot_keys(fact, "k", 1000).collect()}
+    assert set(found) == {-1}
+    assert 25 <= found[-1] <= 35
+    dim = spark.createDataFrame([(-1, "hot"), (40_000, "cold")], "dk long, name string")
+    split = split_hot_join(fact, dim, "k", "dk", "inner", rows_per_bucket=1000)
+    assert split.groupBy("name").count().orderBy("name").collect() == \
+        [("cold", 1), ("hot", 30_000)]
