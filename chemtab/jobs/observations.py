@@ -220,9 +220,13 @@ def delimited_field_export(spark: SparkSession, data_dir: str,
 
 
 def matrix_cells_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Matrix cells maintained by a streaming query over the observation files."""
+    """Matrix cells maintained by a streaming query over the observation files.
+
+    After the run, the cells of all finished batches are compacted into a
+    snapshot, and the result is read through it.
+    """
     from chemtab.sources.tables import table_path
-    from chemtab.streaming.matrix_updates import current_cells, start_cell_stream
+    from chemtab.streaming.matrix_updates import compact_cells, current_cells, start_cell_stream
 
     base = (out_dir or fresh_work_dir(spark, "matrix_stream")).rstrip("/")
     # A stream source watches a folder or a glob; a table stored as one file
@@ -231,4 +235,8 @@ def matrix_cells_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     query = start_cell_stream(spark, source[:-1] + "[" + source[-1] + "]", f"{base}/cells",
                               f"{base}/_checkpoint")
     query.awaitTermination()
-    return current_cells(spark, f"{base}/cells", read_table(spark, data_dir, "compounds"))
+    progress = query.lastProgress
+    if progress is not None:
+        compact_cells(spark, f"{base}/cells", f"{base}/snapshots", progress["batchId"])
+    return current_cells(spark, f"{base}/cells", read_table(spark, data_dir, "compounds"),
+                         f"{base}/snapshots")
