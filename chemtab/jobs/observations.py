@@ -135,10 +135,9 @@ def matrix_limit(spark: SparkSession, data_dir: str,
     Without a value the cap is the number of compounds, the height of the
     matrix.
     """
-    t = _t(spark, data_dir, "observations", "compounds")
-    cells = ob.matrix_cells(t["observations"], t["compounds"])
+    cells, compounds = _written_cells(spark, data_dir)
     if max_conditions is None:
-        max_conditions = t["compounds"].count()
+        max_conditions = compounds.count()
     return ob.matrix_limit(cells, max_conditions)
 
 

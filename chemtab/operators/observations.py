@@ -249,15 +249,16 @@ def condition_keys(cells: DataFrame, max_keys: int = MAX_CONDITIONS) -> list[str
 def matrix_limit(cells: DataFrame, max_conditions: int) -> DataFrame:
     """Cells of at most ``max_conditions`` condition keys (the first in key order).
 
-    ``max_conditions <= 0`` keeps every cell.  The chosen keys are at most
-    ``max_conditions`` rows; they are broadcast only below a fixed bound.
+    ``max_conditions <= 0`` keeps every cell.  The chosen keys number at
+    most ``max_conditions`` and at most the distinct keys; a bounded count
+    decides whether they are broadcast (it reads ``cells``, so pass a written
+    table rather than a long plan).
     """
     if max_conditions is None or max_conditions <= 0:
         return cells
     chosen = cells.select("env_org_proj_id").distinct().orderBy("env_org_proj_id") \
         .limit(max_conditions)
-    if max_conditions <= MAX_CONDITIONS:
-        chosen = F.broadcast(chosen)
+    chosen = broadcast_if_small(chosen, MAX_CONDITIONS)
     return cells.join(chosen, "env_org_proj_id", "left_semi").select(*cells.columns)
 
 
