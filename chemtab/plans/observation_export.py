@@ -5,9 +5,10 @@ Steps:
 1. condition table (7 columns) -> ``conditions_<date>.tsv``;
 2. InChIKey dictionary from the name list, compound table with keys
    (5 columns) -> ``compounds_<date>.tsv``;
-3. matrix cells, written once as a Parquet table in the output folder, which
-   cuts the lineage: the condition keys and the wide matrix both read that
-   table instead of recomputing it from the observations;
+3. matrix cells (the long form of the matrix), written once as a Parquet
+   table -> ``matrix_cells_<date>``; this cuts the lineage: the condition
+   keys and the wide matrix both read that table instead of recomputing it
+   from the observations;
 4. key check (observed compounds and conditions without a matching row)
    -> ``key_check_<date>``; it runs before the matrix is written, and
    ``fail_on_problems`` stops the export when it finds any;
@@ -56,6 +57,7 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
     paths = {
         "conditions": f"{base}/{dated_name('conditions', run_date)}",
         "compounds": f"{base}/{dated_name('compounds', run_date)}",
+        "matrix_cells": f"{base}/{dated_name('matrix_cells', run_date, '')}",
         "key_check": f"{base}/{dated_name('key_check', run_date, '')}",
         "matrix": f"{base}/{dated_name('matrix', run_date)}",
     }
@@ -66,7 +68,7 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
     conditions = ob.conditions_with(obs, dims)
     lookup = cp.inchikey_lookup(tables["inchikey_lines"])
     compounds = cp.compounds_with_inchikey(cpds, lookup)
-    cells_path = f"{base}/_matrix_cells"
+    cells_path = paths["matrix_cells"]
 
     # The condition table, the compound table, the cells and the key check do
     # not depend on each other; their jobs run side by side.
@@ -89,7 +91,7 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
     def count_of(name: str, path: str):
         if name in schemas:
             return lambda: read_delimited(spark, path, schema=schemas[name]).count()
-        return problems.count
+        return lambda: spark.read.parquet(path).count()
 
     counts = run_concurrently(*[count_of(name, path) for name, path in paths.items()])
     counted = [(name, path, n) for (name, path), n in zip(paths.items(), counts)]

@@ -136,3 +136,23 @@ def test_export_stops_before_the_matrix_on_problems(spark, odd_dir, tmp_path):
         raise AssertionError("the odd data has unknown compounds; the export must stop")
     assert os.path.isdir(tmp_path / "key_check_2024-05-01")
     assert not os.path.exists(tmp_path / "matrix_2024-05-01.tsv")
+
+
+def test_export_outputs_hold_every_row(spark, small_dir, tmp_path):
+    from chemtab.plans.observation_export import OBSERVATION_EXPORT_TABLES, export_observations
+    from chemtab.sources.tables import read_tables
+
+    tables = read_tables(spark, small_dir, OBSERVATION_EXPORT_TABLES)
+    summary = {r.output: (r.path, r.n_rows) for r in export_observations(
+        spark, tables, str(tmp_path), dt.date(2024, 5, 1)).collect()}
+    assert sorted(summary) == ["compounds", "conditions", "key_check", "matrix",
+                               "matrix_cells"]
+    n_compounds = tables["compounds"].count()
+    assert summary["conditions"][1] == observations.conditions(spark, small_dir).count()
+    assert summary["compounds"][1] == n_compounds
+    assert summary["matrix"][1] == n_compounds
+    assert summary["matrix_cells"][1] == observations.matrix_cells(spark, small_dir).count()
+    assert summary["key_check"][1] == observations.matrix_key_check(spark, small_dir).count()
+    assert summary["matrix_cells"][0].endswith("/matrix_cells_2024-05-01")
+    assert _header_of(summary["conditions"][0]) == "\t".join(CONDITION_COLUMNS)
+    assert _header_of(summary["compounds"][0]) == "\t".join(COMPOUND_COLUMNS)
