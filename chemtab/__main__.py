@@ -1,8 +1,10 @@
 """Command line: run the rule export or the observation export.
 
-    spark-submit -m chemtab rules --data DIR --out DIR [--diameter 16|all] [--mode any|seed]
-                                  [--limit N] [--format tsv|parquet]
-    spark-submit -m chemtab observations --data DIR --out DIR [--date YYYY-MM-DD]
+    python -m chemtab rules --data DIR --out DIR [--diameter 16|all] [--mode any|seed]
+                            [--limit N] [--format tsv|parquet]
+    python -m chemtab observations --data DIR --out DIR [--date YYYY-MM-DD] [--fail-on-problems]
+
+On a cluster: ``spark-submit --py-files chemtab.zip chemtab/__main__.py rules ...``.
 
 ``--data`` holds one ``<table>.parquet`` per input table.  On a cluster the
 session's ``spark.checkpoint.dir`` must name a shared folder.
