@@ -14,7 +14,7 @@ broadcast, as the species table grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtab.functions.lists import joined_list
@@ -63,16 +63,27 @@ def rule_product_groups(rule_products: DataFrame, species: DataFrame, mode: str
     product row (repeats kept).  ``total_stoichios`` is the sum of the
     non-null stoichiometries, null when all are null.  Only product rows whose
     product is a named species take part; keys left without such a row are
-    absent.  The sum is combined map-side; the array holds the few rows of one
-    rule key.
+    absent.
+
+    A rule key has a few product rows, so a map-side partial aggregation of
+    the lists would copy every row and then fall back to sorting them; a
+    window over the rule key instead sorts the shuffled rows once and keeps
+    the first row of each key.  The result is partitioned by the rule key,
+    ready for the join to the rules.
     """
     rows = rule_products if diameter is None else rule_products.where(
         F.col("diameter") == F.lit(diameter))
     named = rule_products_named(rows, species, mode)
-    return named.groupBy(*RULE_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("product_id", "repo_prod_id", "stochiometry")))
-        .alias("products"),
-        F.sum("stochiometry").alias("total_stoichios"))
+    in_order = Window.partitionBy(*RULE_KEY) \
+        .orderBy("product_id", F.col("stochiometry").asc_nulls_first())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = named.select(
+        *RULE_KEY,
+        F.array_sort(F.collect_list(F.struct("product_id", "repo_prod_id", "stochiometry"))
+                     .over(whole)).alias("products"),
+        F.sum("stochiometry").over(whole).alias("total_stoichios"),
+        F.row_number().over(in_order).alias("_first"))
+    return ranked.where(F.col("_first") == 1).drop("_first")
 
 
 def rule_product_lists(rule_products: DataFrame, species: DataFrame, mode: str = "any",
