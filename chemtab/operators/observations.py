@@ -9,9 +9,10 @@ The matrix holds, per (compound, condition) cell, the last valid observation
 intake, positive for excretion, empty for N and D.
 
 Scale notes.  Observations are reduced to cells before anything else: the
-per-cell winner is a ``max`` over a struct led by the observation id, which
-Spark combines map-side, so a compound holding a large share of all rows
-ships one partial row per cell and task.  The check that the compound exists
+per-cell winner is the largest observation id with the action and
+confidence taken ``max_by`` that id, fixed-width buffers that Spark combines
+map-side in a hash aggregate, so a compound holding a large share of all
+rows ships one partial row per cell and task.  The check that the compound exists
 runs on the (much smaller) cells, which is exact because every observation of
 a cell has the same compound.  The condition keys are few; the wide layout
 collects them after checking their number against a bound.
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtab.functions.text import cell_value, condition_key
@@ -202,21 +203,44 @@ def _parse(text, dtype: str):
     return F.when(text != "", text.cast(dtype))
 
 
+def _actions() -> Column:
+    return F.array(*[F.lit(a) for a in VALID_ACTIONS])
+
+
+def last_observations(rows: DataFrame) -> DataFrame:
+    """Per (compound, triple): id, action and confidence of the row with the largest id.
+
+    ``rows`` hold valid actions only.  The id is a ``max`` and the action (as
+    its position in :data:`VALID_ACTIONS`) and confidence are ``max_by`` the
+    id; every buffer is fixed-width, so Spark combines them map-side in a hash
+    aggregate rather than sorting each task's rows.  Ids are unique, so the
+    three aggregates describe the same observation.
+    """
+    code = F.array_position(_actions(), F.col("action"))
+    won = rows.groupBy("compound_id", *CONDITION_IDS).agg(
+        F.max("id").alias("id"), F.max_by(code, "id").alias("_code"),
+        F.max_by("confidence", "id").alias("confidence"))
+    return won.select("compound_id", *CONDITION_IDS, "id",
+                      F.element_at(_actions(), F.col("_code").cast("int")).alias("action"),
+                      "confidence")
+
+
+def valid_observations(observations: DataFrame) -> DataFrame:
+    """Observations that can be placed: action exactly I, E, N or D, all four ids present."""
+    return observations.where(F.col("action").isin(*VALID_ACTIONS)
+                              & F.col("compound_id").isNotNull()
+                              & F.col("environment_id").isNotNull()
+                              & F.col("organism_id").isNotNull()
+                              & F.col("project_id").isNotNull())
+
+
 def cell_winners(observations: DataFrame) -> DataFrame:
     """Per (compound, triple): the valid observation with the largest id.
 
     Valid: action exactly I, E, N or D, compound and all three condition ids
     non-null.  Columns: compound_id, the three ids, id, action, confidence.
     """
-    valid = observations.where(F.col("action").isin(*VALID_ACTIONS)
-                               & F.col("compound_id").isNotNull()
-                               & F.col("environment_id").isNotNull()
-                               & F.col("organism_id").isNotNull()
-                               & F.col("project_id").isNotNull())
-    won = valid.groupBy("compound_id", *CONDITION_IDS).agg(
-        F.max(F.struct("id", "action", "confidence")).alias("w"))
-    return won.select("compound_id", *CONDITION_IDS, F.col("w.id").alias("id"),
-                      F.col("w.action").alias("action"), F.col("w.confidence").alias("confidence"))
+    return last_observations(valid_observations(observations))
 
 
 def matrix_cells(observations: DataFrame, compounds: DataFrame) -> DataFrame:

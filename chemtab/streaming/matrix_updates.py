@@ -1,9 +1,9 @@
 """Matrix cells kept up to date while observations are added in blocks.
 
-The cell rule (the valid observation with the largest id wins) is a ``max``
-over a struct led by the observation id, which Structured Streaming keeps as
-state per cell: each micro-batch emits, in update mode, the new winners of
-the cells it touched.  The state holds one row per cell, bounded by compounds
+The cell rule (the valid observation with the largest id wins) is the
+largest id with the action and confidence ``max_by`` that id, which
+Structured Streaming keeps as state per cell: each micro-batch emits, in
+update mode, the new winners of the cells it touched.  The state holds one row per cell, bounded by compounds
 times conditions, not by the number of observations.
 
 Each micro-batch is written to its own folder ``batch_id=<n>`` with overwrite,
@@ -28,22 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chemtab.functions.text import cell_value, condition_key
-from chemtab.operators.observations import CONDITION_IDS, VALID_ACTIONS
+from chemtab.operators.observations import (CONDITION_IDS, last_observations,
+                                            valid_observations)
 from chemtab.schemas import OBSERVATIONS
 
 
 def cell_updates(observations: DataFrame) -> DataFrame:
     """Per (compound, triple) the winning valid observation; works on a stream."""
-    valid = observations.where(F.col("action").isin(*VALID_ACTIONS)
-                               & F.col("compound_id").isNotNull()
-                               & F.col("environment_id").isNotNull()
-                               & F.col("organism_id").isNotNull()
-                               & F.col("project_id").isNotNull())
-    won = valid.groupBy("compound_id", *CONDITION_IDS).agg(
-        F.max(F.struct("id", "action", "confidence")).alias("w"))
-    return won.select("compound_id", *CONDITION_IDS, F.col("w.id").alias("id"),
-                      F.col("w.action").alias("action"),
-                      F.col("w.confidence").alias("confidence"))
+    return last_observations(valid_observations(observations))
 
 
 def start_cell_stream(spark: SparkSession, source_path: str, out_path: str,
@@ -75,9 +67,7 @@ _CELL_COLUMNS = ("compound_id", *CONDITION_IDS, "id", "action", "confidence")
 
 def _winners(rows: DataFrame) -> DataFrame:
     """Per cell, the row with the largest observation id (combined map-side)."""
-    won = rows.groupBy("compound_id", *CONDITION_IDS).agg(
-        F.max(F.struct("id", "action", "confidence")).alias("w"))
-    return won.select("compound_id", *CONDITION_IDS, "w.id", "w.action", "w.confidence")
+    return last_observations(rows)
 
 
 def _newest_snapshot(spark: SparkSession, snapshot_root: str | None) -> tuple[DataFrame | None, int]:
