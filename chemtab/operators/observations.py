@@ -14,8 +14,10 @@ confidence taken ``max_by`` that id, fixed-width buffers that Spark combines
 map-side in a hash aggregate, so a compound holding a large share of all
 rows ships one partial row per cell and task.  The check that the compound exists
 runs on the (much smaller) cells, which is exact because every observation of
-a cell has the same compound.  The condition keys are few; the wide layout
-collects them after checking their number against a bound.
+a cell has the same compound, and it is an anti join with the few unknown
+compound ids, broadcast after a bounded count, so the cells stay in place.
+The condition keys are few; the wide layout collects them after checking
+their number against a bound.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ MAX_CONDITIONS = 10_000
 # Width of the observation id range of one piece of a split condition list,
 # hence the most entries a piece can hold.
 IDS_PER_PIECE = 100_000
+# Most distinct unknown compound ids broadcast to the observations; above it
+# the compound checks are shuffle joins with the compound table.
+MAX_UNKNOWN_COMPOUNDS = 1_000_000
 # Bound on the fixed dimension tables (environments, organisms, projects)
 # below which they are broadcast.
 MAX_DIMENSION_ROWS = 100_000
@@ -243,15 +248,34 @@ def cell_winners(observations: DataFrame) -> DataFrame:
     return last_observations(valid_observations(observations))
 
 
+def unknown_compounds(observations: DataFrame, compounds: DataFrame,
+                      flag: str | None = None,
+                      max_keys: int = MAX_UNKNOWN_COMPOUNDS) -> DataFrame:
+    """Distinct non-null compound ids of ``observations`` that no compound has.
+
+    Column ``compound_id`` (and ``flag``, always true, when named).  The
+    observed ids are made distinct map-side before they meet the compound
+    table, so only ids are shuffled, never observations.  The result is
+    broadcast when a bounded count finds at most ``max_keys`` ids: then the
+    checks that use it leave the observations (or cells) where they are.
+    """
+    ids = observations.select("compound_id").where(F.col("compound_id").isNotNull()).distinct()
+    known = compounds.select(F.col("id").alias("compound_id"))
+    unknown = ids.join(known, "compound_id", "left_anti")
+    if flag is not None:
+        unknown = unknown.withColumn(flag, F.lit(True))
+    return broadcast_if_small(unknown, max_keys)
+
+
 def matrix_cells(observations: DataFrame, compounds: DataFrame) -> DataFrame:
     """Long matrix: ``compound_id, env_org_proj_id, action, value``, one row per cell.
 
-    Cells of compounds that are not in the compound table are left out.
+    Cells of compounds that are not in the compound table are left out, by
+    an anti join with the (usually broadcast) unknown compound ids.
     Conditions need not exist in the dimension tables.
     """
     winners = cell_winners(observations)
-    known = compounds.select(F.col("id").alias("compound_id"))
-    kept = winners.join(known, "compound_id", "left_semi")
+    kept = winners.join(unknown_compounds(observations, compounds), "compound_id", "left_anti")
     return kept.select("compound_id", condition_key(*CONDITION_IDS).alias("env_org_proj_id"),
                        "action", cell_value("action", "confidence").alias("value"))
 
@@ -384,15 +408,15 @@ def key_check_with(observations: DataFrame, compounds: DataFrame,
     valid = observations.where(F.col("action").isin(*VALID_ACTIONS)
                                & F.col("compound_id").isNotNull())
     counts = valid.groupBy("compound_id", *CONDITION_IDS).agg(F.count("*").alias("n"))
-    known = compounds.select(F.col("id").alias("compound_id"))
+    unknown = unknown_compounds(observations, compounds)
 
-    unknown_cpd = counts.join(known, "compound_id", "left_anti") \
+    unknown_cpd = counts.join(unknown, "compound_id", "left_semi") \
         .groupBy("compound_id").agg(F.sum("n").alias("n_observations")) \
         .select(F.lit("unknown_compound").alias("kind"),
                 F.col("compound_id").cast("string").alias("key_value"), "n_observations")
 
     env, org, prj = dims
-    triples = counts.join(known, "compound_id", "left_semi") \
+    triples = counts.join(unknown, "compound_id", "left_anti") \
         .where(F.col("environment_id").isNotNull() & F.col("organism_id").isNotNull()
                & F.col("project_id").isNotNull()) \
         .groupBy(*CONDITION_IDS).agg(F.sum("n").alias("n_observations"))
@@ -419,13 +443,14 @@ def observation_quarantine(observations: DataFrame, compounds: DataFrame,
     Checks in order: 'unknown_action', 'missing_confidence' (I or E without
     confidence), 'unknown_compound', 'unknown_condition'.  Columns: id,
     compound_id, action, reason.  The compound check is a left join to the
-    compound ids (a hot compound's partition is split at run time by adaptive
-    execution); the dimension checks use broadcast id sets of bounded size.
+    unknown compound ids (see :func:`unknown_compounds`), broadcast when
+    their bounded count allows, so the observations are not shuffled; the
+    dimension checks use broadcast id sets of bounded size.
     """
     env, org, prj = condition_dimensions(environments, organisms, projects)
-    known = compounds.select(F.col("id").alias("_cpd"))
     obs = observations.select("id", "compound_id", "action", "confidence", *CONDITION_IDS)
-    flagged = obs.join(known, obs.compound_id == known._cpd, "left") \
+    unknown = unknown_compounds(observations, compounds, flag="_unknown_cpd")
+    flagged = obs.join(unknown, "compound_id", "left") \
         .join(env.select(F.col("environment_id").alias("_env")),
               obs.environment_id == F.col("_env"), "left") \
         .join(org.select(F.col("organism_id").alias("_org")),
@@ -435,7 +460,8 @@ def observation_quarantine(observations: DataFrame, compounds: DataFrame,
     action = F.col("action")
     reason = F.when(action.isNull() | ~action.isin(*VALID_ACTIONS), F.lit("unknown_action")) \
         .when(action.isin("I", "E") & F.col("confidence").isNull(), F.lit("missing_confidence")) \
-        .when(F.col("_cpd").isNull(), F.lit("unknown_compound")) \
+        .when(F.col("compound_id").isNull() | F.col("_unknown_cpd").isNotNull(),
+              F.lit("unknown_compound")) \
         .when(F.col("_env").isNull() | F.col("_org").isNull() | F.col("_prj").isNull(),
               F.lit("unknown_condition"))
     return flagged.select("id", "compound_id", "action", reason.alias("reason")) \

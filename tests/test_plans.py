@@ -165,3 +165,24 @@ def test_distributed_first_rows_equal_top_k(spark, small_dir, tmp_path):
     assert as_bag(first_rows(export, rule_order, n, direct_max=0,
                              work_dir=str(tmp_path / "rules")).collect()) \
         == as_bag(first_rows(export, rule_order, n).collect())
+
+
+def test_compound_checks_leave_observations_in_place(spark, small_dir):
+    t = read_tables(spark, small_dir, ["observations", "compounds", "environments",
+                                       "organisms", "projects"])
+    # Without size-based broadcasts only the checked broadcasts remain, so
+    # a sort-merge join here would mean the observations are shuffled.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quarantine = ob.observation_quarantine(t["observations"], t["compounds"],
+                                               t["environments"], t["organisms"],
+                                               t["projects"])
+        cells = ob.matrix_cells(t["observations"], t["compounds"])
+        for df in (quarantine, cells):
+            text = plan_text(df, "simple")
+            # The topmost compound join meets the observations (or cells); the
+            # ids-only join that finds the unknown compounds sits below it.
+            joins = [ln for ln in text.splitlines() if "Join" in ln and "compound_id" in ln]
+            assert joins and "BroadcastHashJoin" in joins[0], joins
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
