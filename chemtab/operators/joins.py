@@ -34,6 +34,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def missing_keys(fact: DataFrame, key: str, dim: DataFrame, dim_key: str,
+                 flag: str | None = None, max_keys: int = 1_000_000) -> DataFrame:
+    """Distinct non-null ``key`` values of ``fact`` that ``dim[dim_key]`` lacks.
+
+    Column ``key`` (and ``flag``, always true, when named).  The keys are
+    made distinct map-side before they meet ``dim``, so only keys are
+    shuffled, never ``fact``'s rows.  Broadcast when a bounded count finds at
+    most ``max_keys``: a join of ``fact`` with the result then leaves
+    ``fact`` where it is; above the bound it is a shuffle join, with the
+    same rows.
+    """
+    ids = fact.select(key).where(F.col(key).isNotNull()).distinct()
+    present = dim.select(F.col(dim_key).alias(key))
+    missing = ids.join(present, key, "left_anti")
+    if flag is not None:
+        missing = missing.withColumn(flag, F.lit(True))
+    return broadcast_if_small(missing, max_keys)
+
+
 def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int = HOT_KEY_ROWS,
              max_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """``_hot_key, _buckets``: keys of ``fact`` with more than ``rows_per_bucket`` rows.

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtab.functions.text import cell_value, condition_key
-from chemtab.operators.joins import broadcast_if_small
+from chemtab.operators.joins import broadcast_if_small, missing_keys
 from chemtab.schemas import CONDITION_COLUMNS
 
 VALID_ACTIONS = ("I", "E", "N", "D")
@@ -253,18 +253,11 @@ def unknown_compounds(observations: DataFrame, compounds: DataFrame,
                       max_keys: int = MAX_UNKNOWN_COMPOUNDS) -> DataFrame:
     """Distinct non-null compound ids of ``observations`` that no compound has.
 
-    Column ``compound_id`` (and ``flag``, always true, when named).  The
-    observed ids are made distinct map-side before they meet the compound
-    table, so only ids are shuffled, never observations.  The result is
-    broadcast when a bounded count finds at most ``max_keys`` ids: then the
+    Column ``compound_id`` (and ``flag`` when named); broadcast after a
+    bounded count (see :func:`chemtab.operators.joins.missing_keys`), so the
     checks that use it leave the observations (or cells) where they are.
     """
-    ids = observations.select("compound_id").where(F.col("compound_id").isNotNull()).distinct()
-    known = compounds.select(F.col("id").alias("compound_id"))
-    unknown = ids.join(known, "compound_id", "left_anti")
-    if flag is not None:
-        unknown = unknown.withColumn(flag, F.lit(True))
-    return broadcast_if_small(unknown, max_keys)
+    return missing_keys(observations, "compound_id", compounds, "id", flag, max_keys)
 
 
 def matrix_cells(observations: DataFrame, compounds: DataFrame) -> DataFrame:

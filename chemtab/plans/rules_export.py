@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from chemtab.functions.lists import joined_list
 from chemtab.functions.text import (products_placeholder, rule_name, starts_with_rxn,
                                     unwrap_products)
-from chemtab.operators.joins import HOT_KEY_ROWS, split_hot_join
+from chemtab.operators.joins import (HOT_KEY_ROWS, broadcast_if_small, missing_keys,
+                                     split_hot_join)
 from chemtab.operators.reactions import reaction_info, reactions_named
 from chemtab.operators.rules import rule_product_groups, rules_of_diameter
 from chemtab.operators.species import check_mode, named_species
@@ -137,40 +138,57 @@ DROP_REASONS = ("no_template", "no_substrate", "no_products", "no_reaction",
                 "reaction_prefix")
 
 
+# Most distinct failing template, species or reaction ids broadcast to the
+# rules; above it those checks are shuffle joins.
+MAX_FAILING_IDS = 1_000_000
+
+
 def rules_dropped_report(tables: dict[str, DataFrame],
                          diameter: int | None = DEFAULT_DIAMETER) -> DataFrame:
     """Rules of a diameter that the any-mode export drops, with the first reason.
 
-    Each check is a left join of the rules to a key set that is unique on its
-    join key (template ids, species ids, product-group keys, reactions), so no
-    rule row is multiplied; the product-group keys are deduplicated first; the checked flags give the first failing reason in
-    the order of :data:`DROP_REASONS`.  Rows here plus the export's rows are
-    exactly the rules of the diameter.
+    Each check is a left join of the rules to a set that is unique on its
+    join key, so no rule row is multiplied; the flags give the first failing
+    reason in the order of :data:`DROP_REASONS`.  Rows here plus the export's
+    rows are exactly the rules of the diameter.
+
+    The template, species and reaction checks join the few failing ids
+    (referenced ids made distinct map-side, then compared with their table),
+    broadcast after a bounded count, so the rules are not shuffled for them;
+    only the product check, keyed by the whole rule key, is a shuffle join
+    (against the distinct product-group keys).
     """
     rules = rules_of_diameter(tables["rules"], diameter) \
         .select("reaction_id", "substrate_id", "smarts_id", "diameter", "isStereo")
-    # Template, species and reaction ids are unique, so these left joins keep
-    # one row per rule; plain scans on both sides let adaptive execution split
-    # the partitions of hot templates and reactions.
-    templates = tables["smarts"].select(F.col("id").alias("_t_id"))
+    no_template = missing_keys(rules, "smarts_id", tables["smarts"], "id", "_no_template",
+                               MAX_FAILING_IDS)
+    no_substrate = missing_keys(rules, "substrate_id", tables["chemical_species"], "id",
+                                "_no_substrate", MAX_FAILING_IDS)
     species = tables["chemical_species"].select(F.col("id").alias("_s_id"))
     products = tables["rule_products"]
     if diameter is not None:
         products = products.where(F.col("diameter") == F.lit(diameter))
     prod_keys = products.join(species, products.product_id == species._s_id, "left_semi") \
         .select(*RULE_KEY).distinct().withColumn("_has_products", F.lit(True))
-    reactions = tables["reactions"].select(F.col("id").alias("_r_id"),
-                                           F.col("seed").alias("_seed"))
+    # Per referenced reaction id, why it fails (reaction ids are unique).
+    seeds = tables["reactions"].select(F.col("id").alias("reaction_id"),
+                                       F.col("seed").alias("_seed"))
+    reaction_fail = rules.select("reaction_id").distinct().join(seeds, "reaction_id", "left") \
+        .select("reaction_id",
+                F.when(F.col("_seed").isNull(), F.lit("no_reaction"))
+                .when(~starts_with_rxn("_seed"), F.lit("reaction_prefix"))
+                .alias("_reaction_fail")) \
+        .where(F.col("_reaction_fail").isNotNull())
+    reaction_fail = broadcast_if_small(reaction_fail, MAX_FAILING_IDS)
 
     flagged = rules \
-        .join(templates, rules.smarts_id == templates._t_id, "left") \
-        .join(species, rules.substrate_id == species._s_id, "left") \
+        .join(no_template, "smarts_id", "left") \
+        .join(no_substrate, "substrate_id", "left") \
         .join(prod_keys, list(RULE_KEY), "left") \
-        .join(reactions, rules.reaction_id == reactions._r_id, "left")
-    reason = F.when(F.col("_t_id").isNull(), F.lit("no_template")) \
-        .when(F.col("_s_id").isNull(), F.lit("no_substrate")) \
+        .join(reaction_fail, "reaction_id", "left")
+    reason = F.when(F.col("_no_template").isNotNull(), F.lit("no_template")) \
+        .when(F.col("_no_substrate").isNotNull(), F.lit("no_substrate")) \
         .when(F.col("_has_products").isNull(), F.lit("no_products")) \
-        .when(F.col("_seed").isNull(), F.lit("no_reaction")) \
-        .when(~starts_with_rxn("_seed"), F.lit("reaction_prefix"))
+        .otherwise(F.col("_reaction_fail"))
     return flagged.select("reaction_id", "substrate_id", "smarts_id", "isStereo",
                           reason.alias("reason")).where(F.col("reason").isNotNull())
