@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from chemtab.operators.joins import broadcast_if_small, hot_keys, split_hot_join
+from chemtab.operators.joins import broadcast_if_small, hot_keys, missing_keys, split_hot_join
 from chemtab.plans import rules_export as rex
 from chemtab.schemas import RULE_TABLES
 from chemtab.sources.tables import read_tables
@@ -76,3 +76,15 @@ def test_hot_keys_from_a_sample(spark):
     split = split_hot_join(fact, dim, "k", "dk", "inner", rows_per_bucket=1000)
     assert split.groupBy("name").count().orderBy("name").collect() == \
         [("cold", 1), ("hot", 30_000)]
+
+
+def test_missing_keys_broadcast_or_not(spark):
+    fact = spark.createDataFrame([(1,), (2,), (2,), (5,), (None,), (7,), (7,)], "k long")
+    dim = spark.createDataFrame([(1,), (3,), (7,)], "id long")
+    small = missing_keys(fact, "k", dim, "id", flag="_gone")
+    assert sorted(tuple(r) for r in small.collect()) == [(2, True), (5, True)]
+    # Over the bound the same rows come back, without the broadcast hint.
+    big = missing_keys(fact, "k", dim, "id", max_keys=1)
+    assert sorted(r.k for r in big.collect()) == [2, 5]
+    joined = fact.join(small, "k", "left")
+    assert joined.where("_gone").count() == 3 and joined.count() == 7
