@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemtab.session import run_concurrently
+
 # Upper bound on rows of a side that is broadcast on the strength of a count.
 DEFAULT_BROADCAST_ROWS = 100_000
 # A join key with more fact rows than this is split into buckets of about this
@@ -34,6 +38,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def broadcast_each_if_small(dfs: Sequence[DataFrame],
+                            max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """:func:`broadcast_if_small` for several independent tables, counted concurrently."""
+    return run_concurrently(*[lambda df=df: broadcast_if_small(df, max_rows) for df in dfs])
+
+
 def missing_keys(fact: DataFrame, key: str, dim: DataFrame, dim_key: str,
                  flag: str | None = None, max_keys: int = 1_000_000) -> DataFrame:
     """Distinct non-null ``key`` values of ``fact`` that ``dim[dim_key]`` lacks.
@@ -45,12 +55,18 @@ def missing_keys(fact: DataFrame, key: str, dim: DataFrame, dim_key: str,
     ``fact`` where it is; above the bound it is a shuffle join, with the
     same rows.
     """
+    return broadcast_if_small(missing_key_set(fact, key, dim, dim_key, flag), max_keys)
+
+
+def missing_key_set(fact: DataFrame, key: str, dim: DataFrame, dim_key: str,
+                    flag: str | None = None) -> DataFrame:
+    """:func:`missing_keys` without the broadcast decision (to batch several checks)."""
     ids = fact.select(key).where(F.col(key).isNotNull()).distinct()
     present = dim.select(F.col(dim_key).alias(key))
     missing = ids.join(present, key, "left_anti")
     if flag is not None:
         missing = missing.withColumn(flag, F.lit(True))
-    return broadcast_if_small(missing, max_keys)
+    return missing
 
 
 def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int = HOT_KEY_ROWS,

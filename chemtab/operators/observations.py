@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtab.functions.text import cell_value, condition_key
-from chemtab.operators.joins import broadcast_if_small, missing_keys
+from chemtab.operators.joins import broadcast_each_if_small, broadcast_if_small, missing_keys
 from chemtab.schemas import CONDITION_COLUMNS
 
 VALID_ACTIONS = ("I", "E", "N", "D")
@@ -76,9 +76,7 @@ def condition_dimensions(environments: DataFrame, organisms: DataFrame,
                            F.col("common_name").alias("organism_name"), "NCBI_taxid")
     prj = projects.select(F.col("id").alias("project_id"), "project_name", "contributor",
                           "project_description")
-    return ConditionDimensions(broadcast_if_small(env, MAX_DIMENSION_ROWS),
-                               broadcast_if_small(org, MAX_DIMENSION_ROWS),
-                               broadcast_if_small(prj, MAX_DIMENSION_ROWS))
+    return ConditionDimensions(*broadcast_each_if_small([env, org, prj], MAX_DIMENSION_ROWS))
 
 
 def observed_triples(observations: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from chemtab.functions.lists import joined_list
 from chemtab.functions.text import (products_placeholder, rule_name, starts_with_rxn,
                                     unwrap_products)
-from chemtab.operators.joins import (HOT_KEY_ROWS, broadcast_if_small, missing_keys,
-                                     split_hot_join)
+from chemtab.operators.joins import (HOT_KEY_ROWS, broadcast_each_if_small,
+                                     missing_key_set, split_hot_join)
 from chemtab.operators.reactions import reaction_info, reactions_named
 from chemtab.operators.rules import rule_product_groups, rules_of_diameter
 from chemtab.operators.species import check_mode, named_species
@@ -160,10 +160,9 @@ def rules_dropped_report(tables: dict[str, DataFrame],
     """
     rules = rules_of_diameter(tables["rules"], diameter) \
         .select("reaction_id", "substrate_id", "smarts_id", "diameter", "isStereo")
-    no_template = missing_keys(rules, "smarts_id", tables["smarts"], "id", "_no_template",
-                               MAX_FAILING_IDS)
-    no_substrate = missing_keys(rules, "substrate_id", tables["chemical_species"], "id",
-                                "_no_substrate", MAX_FAILING_IDS)
+    no_template = missing_key_set(rules, "smarts_id", tables["smarts"], "id", "_no_template")
+    no_substrate = missing_key_set(rules, "substrate_id", tables["chemical_species"], "id",
+                                   "_no_substrate")
     species = tables["chemical_species"].select(F.col("id").alias("_s_id"))
     products = tables["rule_products"]
     if diameter is not None:
@@ -179,7 +178,8 @@ def rules_dropped_report(tables: dict[str, DataFrame],
                 .when(~starts_with_rxn("_seed"), F.lit("reaction_prefix"))
                 .alias("_reaction_fail")) \
         .where(F.col("_reaction_fail").isNotNull())
-    reaction_fail = broadcast_if_small(reaction_fail, MAX_FAILING_IDS)
+    no_template, no_substrate, reaction_fail = broadcast_each_if_small(
+        [no_template, no_substrate, reaction_fail], MAX_FAILING_IDS)
 
     flagged = rules \
         .join(no_template, "smarts_id", "left") \
