@@ -258,15 +258,19 @@ def unknown_compounds(observations: DataFrame, compounds: DataFrame,
     return missing_keys(observations, "compound_id", compounds, "id", flag, max_keys)
 
 
-def matrix_cells(observations: DataFrame, compounds: DataFrame) -> DataFrame:
+def matrix_cells(observations: DataFrame, compounds: DataFrame,
+                 unknown: DataFrame | None = None) -> DataFrame:
     """Long matrix: ``compound_id, env_org_proj_id, action, value``, one row per cell.
 
     Cells of compounds that are not in the compound table are left out, by
-    an anti join with the (usually broadcast) unknown compound ids.
+    an anti join with the (usually broadcast) unknown compound ids; pass
+    ``unknown`` (from :func:`unknown_compounds`) to reuse a set already made.
     Conditions need not exist in the dimension tables.
     """
     winners = cell_winners(observations)
-    kept = winners.join(unknown_compounds(observations, compounds), "compound_id", "left_anti")
+    if unknown is None:
+        unknown = unknown_compounds(observations, compounds)
+    kept = winners.join(unknown.select("compound_id"), "compound_id", "left_anti")
     return kept.select("compound_id", condition_key(*CONDITION_IDS).alias("env_org_proj_id"),
                        "action", cell_value("action", "confidence").alias("value"))
 
@@ -394,12 +398,14 @@ def matrix_key_check(observations: DataFrame, compounds: DataFrame,
 
 
 def key_check_with(observations: DataFrame, compounds: DataFrame,
-                   dims: ConditionDimensions) -> DataFrame:
-    """:func:`matrix_key_check` with prepared dimensions."""
+                   dims: ConditionDimensions, unknown: DataFrame | None = None) -> DataFrame:
+    """:func:`matrix_key_check` with prepared dimensions (and unknown compound ids)."""
     valid = observations.where(F.col("action").isin(*VALID_ACTIONS)
                                & F.col("compound_id").isNotNull())
     counts = valid.groupBy("compound_id", *CONDITION_IDS).agg(F.count("*").alias("n"))
-    unknown = unknown_compounds(observations, compounds)
+    if unknown is None:
+        unknown = unknown_compounds(observations, compounds)
+    unknown = unknown.select("compound_id")
 
     unknown_cpd = counts.join(unknown, "compound_id", "left_semi") \
         .groupBy("compound_id").agg(F.sum("n").alias("n_observations")) \

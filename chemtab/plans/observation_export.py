@@ -69,14 +69,17 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
     lookup = cp.inchikey_lookup(tables["inchikey_lines"])
     compounds = cp.compounds_with_inchikey(cpds, lookup)
     cells_path = paths["matrix_cells"]
+    # One set of unknown compound ids (checked once for its size) serves the
+    # cells and the key check.
+    unknown = ob.unknown_compounds(obs, cpds)
 
     # The condition table, the compound table, the cells and the key check do
     # not depend on each other; their jobs run side by side.
     run_concurrently(
         lambda: write_delimited(conditions, paths["conditions"], columns=CONDITION_COLUMNS),
         lambda: write_delimited(compounds, paths["compounds"], columns=COMPOUND_COLUMNS),
-        lambda: ob.matrix_cells(obs, cpds).write.mode("overwrite").parquet(cells_path),
-        lambda: ob.key_check_with(obs, cpds, dims).write.mode("overwrite")
+        lambda: ob.matrix_cells(obs, cpds, unknown).write.mode("overwrite").parquet(cells_path),
+        lambda: ob.key_check_with(obs, cpds, dims, unknown).write.mode("overwrite")
         .parquet(paths["key_check"]))
     problems = spark.read.parquet(paths["key_check"])
     if fail_on_problems and problems.limit(1).count() > 0:
