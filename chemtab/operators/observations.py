@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from chemtab.functions.text import cell_value, condition_key
 from chemtab.operators.joins import broadcast_each_if_small, broadcast_if_small, missing_keys
 from chemtab.schemas import CONDITION_COLUMNS
+from chemtab.session import run_concurrently
 
 VALID_ACTIONS = ("I", "E", "N", "D")
 CONDITION_IDS = ("environment_id", "organism_id", "project_id")
@@ -444,9 +445,11 @@ def observation_quarantine(observations: DataFrame, compounds: DataFrame,
     their bounded count allows, so the observations are not shuffled; the
     dimension checks use broadcast id sets of bounded size.
     """
-    env, org, prj = condition_dimensions(environments, organisms, projects)
+    dims, unknown = run_concurrently(
+        lambda: condition_dimensions(environments, organisms, projects),
+        lambda: unknown_compounds(observations, compounds, flag="_unknown_cpd"))
+    env, org, prj = dims
     obs = observations.select("id", "compound_id", "action", "confidence", *CONDITION_IDS)
-    unknown = unknown_compounds(observations, compounds, flag="_unknown_cpd")
     flagged = obs.join(unknown, "compound_id", "left") \
         .join(env.select(F.col("environment_id").alias("_env")),
               obs.environment_id == F.col("_env"), "left") \
