@@ -156,3 +156,24 @@ def test_export_outputs_hold_every_row(spark, small_dir, tmp_path):
     assert summary["matrix_cells"][0].endswith("/matrix_cells_2024-05-01")
     assert _header_of(summary["conditions"][0]) == "\t".join(CONDITION_COLUMNS)
     assert _header_of(summary["compounds"][0]) == "\t".join(COMPOUND_COLUMNS)
+
+
+def test_command_line_exports(spark, small_dir, tmp_path, capsys):
+    from chemtab.__main__ import main
+
+    out = str(tmp_path / "rules")
+    main(["rules", "--data", small_dir, "--out", out, "--diameter", "16", "--limit", "20"])
+    path = f"{out}/rules_dia16_20.tsv"
+    assert _header_of(path) == "\t".join(RULE_EXPORT_COLUMNS)
+    assert rules_read_count(spark, path) == 20
+    main(["observations", "--data", small_dir, "--out", str(tmp_path / "obs"),
+          "--date", "2024-05-01"])
+    printed = capsys.readouterr().out
+    assert "matrix\t" in printed and "conditions_2024-05-01.tsv" in printed
+
+
+def rules_read_count(spark, path):
+    from chemtab.schemas import RULE_EXPORT_SCHEMA
+    from chemtab.sources.delimited import read_delimited
+
+    return read_delimited(spark, path, schema=RULE_EXPORT_SCHEMA).count()
