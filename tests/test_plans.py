@@ -81,7 +81,10 @@ def test_written_all_diameters_has_a_folder_per_diameter(spark, small_dir, tmp_p
     dias = sorted(r[0] for r in back.select("diameter").distinct().collect())
     assert folders == sorted(f"diameter={d}" for d in dias)
     tsv = rules.rules_all_diameters(spark, small_dir, out_dir=str(tmp_path / "tsv"), fmt="tsv")
-    assert tsv.count() == back.count()
+    assert tsv.columns == back.columns
+    # Text files keep everything but the difference between '' and null.
+    assert as_bag(tsv.collect()) == as_bag(
+        tuple(None if v == "" else v for v in row) for row in back.collect())
 
 
 def test_wide_matrix_unpivots_to_long_cells(spark, small_dir):
