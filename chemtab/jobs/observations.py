@@ -218,7 +218,8 @@ def delimited_field_export(spark: SparkSession, data_dir: str,
     return read_delimited(spark, path, sep=sep, columns=fields)
 
 
-def matrix_cells_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def matrix_cells_stream(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     """Matrix cells maintained by a streaming query over the observation files.
 
     After the run, the cells of all finished batches are compacted into a

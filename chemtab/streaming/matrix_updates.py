@@ -3,8 +3,9 @@
 The cell rule (the valid observation with the largest id wins) is the
 largest id with the action and confidence ``max_by`` that id, which
 Structured Streaming keeps as state per cell: each micro-batch emits, in
-update mode, the new winners of the cells it touched.  The state holds one row per cell, bounded by compounds
-times conditions, not by the number of observations.
+update mode, the new winners of the cells it touched.  The state holds one
+row per cell, bounded by compounds times conditions, not by the number of
+observations.
 
 Each micro-batch is written to its own folder ``batch_id=<n>`` with overwrite,
 so a batch replayed after a failure replaces its own output and the result is
@@ -70,7 +71,8 @@ def _winners(rows: DataFrame) -> DataFrame:
     return last_observations(rows)
 
 
-def _newest_snapshot(spark: SparkSession, snapshot_root: str | None) -> tuple[DataFrame | None, int]:
+def _newest_snapshot(spark: SparkSession,
+                     snapshot_root: str | None) -> tuple[DataFrame | None, int]:
     """The newest snapshot under ``snapshot_root`` and the last batch it holds (-1: none)."""
     if snapshot_root is None:
         return None, -1
