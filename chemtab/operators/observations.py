@@ -315,13 +315,14 @@ def _dense_per_compound(cells: DataFrame, compounds: DataFrame, keys: list[str])
     ``dense[i]`` is the ``(action, value)`` of the compound's cell under
     ``keys[i]``, null where it has none; ``dense`` is null for a compound
     without any cell.  Each cell's key position comes from a broadcast join
-    with the key table (bounded by :data:`MAX_CONDITIONS` when the keys come
-    from :func:`condition_keys`).  Per compound, the cells are sorted by
-    position and each is preceded by nulls for the empty slots before it, so
-    building a row is linear in the number of keys (a map lookup per key
-    would scan the map each time).  Only the cells and the compound ids are
+    with the key table, at most :data:`MAX_CONDITIONS` keys (more raise).
+    Per compound, the cells are sorted by position and each is preceded by
+    nulls for the empty slots before it, so building a row is linear in the
+    number of keys (a map lookup per key would scan the map each time).  Only the cells and the compound ids are
     shuffled, once, by compound.
     """
+    if len(keys) > MAX_CONDITIONS:
+        raise ValueError(f"more than {MAX_CONDITIONS} condition keys; keep the matrix in long form")
     index = cells.sparkSession.createDataFrame(
         list(enumerate(keys)), "_pos int, env_org_proj_id string")
     placed = cells.join(F.broadcast(index), "env_org_proj_id", "inner")

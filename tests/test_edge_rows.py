@@ -304,3 +304,15 @@ def test_wide_and_dense_match_brute_force(spark):
         cell = want.get((r.compound_id, r.env_org_proj_id))
         assert r.observed == (cell is not None)
         assert (r.action, r.value) == (cell or (None, None))
+
+
+def test_wide_matrix_refuses_too_many_keys(spark):
+    import pytest
+
+    cells = spark.createDataFrame([(1, "k", "E", 0.5)],
+                                  "compound_id bigint, env_org_proj_id string, action string, "
+                                  "value double")
+    compounds = spark.createDataFrame([(1, "c1", "C1", 1.0)], S.COMPOUNDS)
+    keys = [f"k{i}" for i in range(ob.MAX_CONDITIONS + 1)]
+    with pytest.raises(ValueError):
+        ob.matrix_wide(cells, compounds, keys)
