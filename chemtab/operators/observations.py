@@ -322,7 +322,8 @@ def _dense_per_compound(cells: DataFrame, compounds: DataFrame, keys: list[str])
     shuffled, once, by compound.
     """
     if len(keys) > MAX_CONDITIONS:
-        raise ValueError(f"more than {MAX_CONDITIONS} condition keys; keep the matrix in long form")
+        raise ValueError(
+            f"more than {MAX_CONDITIONS} condition keys; keep the matrix in long form")
     index = cells.sparkSession.createDataFrame(
         list(enumerate(keys)), "_pos int, env_org_proj_id string")
     placed = cells.join(F.broadcast(index), "env_org_proj_id", "inner")
