@@ -318,8 +318,8 @@ def _dense_per_compound(cells: DataFrame, compounds: DataFrame, keys: list[str])
     with the key table, at most :data:`MAX_CONDITIONS` keys (more raise).
     Per compound, the cells are sorted by position and each is preceded by
     nulls for the empty slots before it, so building a row is linear in the
-    number of keys (a map lookup per key would scan the map each time).  Only the cells and the compound ids are
-    shuffled, once, by compound.
+    number of keys (a map lookup per key would scan the map each time).
+    Only the cells and the compound ids are shuffled, once, by compound.
     """
     if len(keys) > MAX_CONDITIONS:
         raise ValueError(
