@@ -1,4 +1,4 @@
-"""Join helpers: bounded broadcast and hot-key splitting."""
+"""Join helpers: bounded broadcast, missing-key sets and hot-key splitting."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from chemtab.session import run_concurrently
 
 # Upper bound on rows of a side that is broadcast on the strength of a count.
 DEFAULT_BROADCAST_ROWS = 100_000
+# Most missing keys broadcast by default (a set of ids, a few MB).
+MAX_MISSING_KEYS = 1_000_000
 # A join key with more fact rows than this is split into buckets of about this
 # many rows each.
 HOT_KEY_ROWS = 1_000_000
@@ -45,7 +47,7 @@ def broadcast_each_if_small(dfs: Sequence[DataFrame],
 
 
 def missing_keys(fact: DataFrame, key: str, dim: DataFrame, dim_key: str,
-                 flag: str | None = None, max_keys: int = 1_000_000) -> DataFrame:
+                 flag: str | None = None, max_keys: int = MAX_MISSING_KEYS) -> DataFrame:
     """Distinct non-null ``key`` values of ``fact`` that ``dim[dim_key]`` lacks.
 
     Column ``key`` (and ``flag``, always true, when named).  The keys are
