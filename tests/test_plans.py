@@ -181,7 +181,9 @@ def test_compound_checks_leave_observations_in_place(spark, small_dir):
                                                t["environments"], t["organisms"],
                                                t["projects"])
         cells = ob.matrix_cells(t["observations"], t["compounds"])
-        for df in (quarantine, cells):
+        check = ob.matrix_key_check(t["observations"], t["compounds"], t["environments"],
+                                    t["organisms"], t["projects"])
+        for df in (quarantine, cells, check):
             text = plan_text(df, "simple")
             # The topmost compound join meets the observations (or cells); the
             # ids-only join that finds the unknown compounds sits below it.
