@@ -30,6 +30,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
+def rolling(values: np.ndarray, size: int) -> np.ndarray:
+    """An order-dependent hash of every ``size`` consecutive values."""
+    n = max(len(values) - size + 1, 0)
+    out = np.zeros(n, _U64)
+    for i in range(size):
+        out = (out ^ values[i:i + n]) * _U64(0x9E3779B97F4A7C15)
+        out ^= out >> _U64(29)
+    return mix(out)
+
+
 def _is_break() -> np.ndarray:
     table = np.zeros(256, bool)
     table[[32, 9, 10, 11, 12, 13]] = True
