@@ -7,11 +7,12 @@ order of its own (optimal densification), so that short texts too agree in
 each bin with a probability of their Jaccard similarity.  ``ROWS`` neighbouring
 bins make one band, and documents equal in a band share a bucket.
 
-A bucket never emits all its pairs.  Its smallest document is the hub, and
-only the star of hub and members is proposed.  Proposed pairs are confirmed on
-the full sets.  A hub has then met every member of its bucket and leaves it;
-buckets whose other members are not all in one component go through further
-rounds with new hubs, so that no link inside a bucket is lost.
+A bucket never emits all its pairs.  In each of a few rounds one of its
+documents is the hub, and only the star of hub and members is proposed and
+confirmed on the full sets.  That joins nearly all that belongs together.
+Where a bucket still holds documents of several components, those outside the
+largest one are compared with the rest of the bucket inside the tasks, block by
+block, so that no link within a bucket is lost.
 
 With 32 bands of 5 bins, two texts at a similarity of 0.8 share no bucket in 3
 cases of a million, and fewer above.
@@ -32,6 +33,10 @@ from chemtab.llm.text_arrays import mix, word_blocks
 
 ROWS, BANDS = 5, 32
 BINS = ROWS * BANDS
+# Rounds of stars, each with other hubs.
+STARS = 2
+# Documents on either side of a block when the rest of a bucket is compared.
+BLOCK_DOCS = 1000
 
 _U64 = np.uint64
 _SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
@@ -121,6 +126,64 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: in
         .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with their present components, in buckets that hold more than one."""
+    now = members.drop("component").join(labels, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    several = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("bucket")
+    return now.join(several, "bucket", "left_semi").select("bucket", "node", "n_shingles", "component")
+
+
+def _rest_of_buckets(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int,
+                     scratch: Scratch) -> DataFrame:
+    """Links between documents of one bucket that are in different components.
+
+    Documents outside a bucket's largest component seek among all its members.
+    Both sides are dealt into blocks; a block returns one link at most for each
+    seeking document and component it finds.
+    """
+    parts = members.groupBy("bucket", "component").count()
+    main = scratch.save(parts.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("main"),
+        F.ceil(F.sum("count") / BLOCK_DOCS).cast("int").alias("of_members"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK_DOCS).cast("int").alias("of_seekers")), "main")
+    dealt = members.join(main, "bucket").withColumn("spot", F.xxhash64("node"))
+
+    def side(rows: DataFrame, own: str, other: str, seeks: bool) -> DataFrame:
+        return rows.withColumn(own, F.pmod("spot", f"of_{own}").cast("int")) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"of_{other}") - 1))) \
+            .select("bucket", "members", "seekers", "node", "component", F.lit(seeks).alias("seeks"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        node, component = (rows.column(c).to_numpy() for c in ("node", "component"))
+        seeks = rows.column("seeks").to_numpy()
+        sets = list(shingle_sets(rows.column("text").combine_chunks(), shingle_words))
+        sizes = np.array([len(s) for s in sets])
+        member = np.flatnonzero(~seeks)
+        found = []
+        if len(member):
+            values = np.concatenate([sets[i] for i in member])
+            order = np.argsort(values)
+            values, owner = values[order], np.repeat(np.arange(len(member)), sizes[member])[order]
+            for i in np.flatnonzero(seeks):
+                low, high = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
+                many = high - low
+                at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+                shared = np.bincount(owner[at], minlength=len(member))
+                alike = (100 * shared >= percent * (sizes[i] + sizes[member] - shared)) \
+                    & (component[member] != component[i])
+                hits = member[alike]
+                found += [(node[i], node[j]) for j in hits[np.unique(component[hits], return_index=True)[1]]]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+    both = side(dealt, "members", "seekers", False).union(
+        side(dealt.where("component <> main"), "seekers", "members", True))
+    return both.join(texts.withColumnRenamed("doc_id", "node"), "node") \
+        .groupBy("bucket", "members", "seekers").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     scratch: Scratch | None = None) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` % or more.
@@ -148,44 +211,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     texts = scratch.save(docs.select(F.col("doc_id").cast("long"), "text").join(
         still_open.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
 
-    links, labels, turn = None, None, 0
-    while not still_open.isEmpty():
-        # One hub per bucket at first.  Later a bucket mostly holds one large component and
-        # a few texts outside it, so hubs are taken from several components at a time, and
-        # in the end several from each.
-        group = F.struct(F.pmod(F.xxhash64("component"), F.lit(16 ** min(turn, 4))),
-                         F.pmod(F.xxhash64("node"), F.lit(16 ** min(max(turn - 2, 0), 4))))
-        hubs = scratch.save(still_open.groupBy("bucket", group.alias("g")).agg(
-            F.min(F.struct("node", "component", "n_shingles")).alias("hub")), f"hubs-{turn}")
+    links, labels = None, None
+    for turn in range(STARS):
+        first = F.xxhash64("node", "bucket", F.lit(turn))
+        hubs = scratch.save(still_open.groupBy("bucket").agg(
+            F.min(F.struct(first, "node", "component", "n_shingles")).alias("hub")), f"hubs-{turn}")
         low, high = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
         pairs = still_open.join(hubs, "bucket").where(
             (F.col("component") != F.col("hub.component")) & (low * 100 >= high * percent)) \
             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")) \
             .distinct()
-        pairs = scratch.save(pairs, f"pairs-{turn}")
         found = scratch.save(_confirm(pairs, texts, shingle_words, percent), f"links-{turn}")
-        if labels is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = scratch.save(connected_components(links, scratch, f"stars-{turn}"),
-                                  f"labels-{turn}")
-        # Hubs have met all of their bucket; the rest stays while it is in several components.
-        met = hubs.select("bucket", F.col("hub.node").alias("node"))
-        rest = still_open.drop("component").join(met, ["bucket", "node"], "left_anti") \
-            .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        rest = scratch.save(rest, f"rest-{turn}")
-        apart = scratch.save(rest.groupBy("bucket").agg(F.min("component").alias("low"),
-                                                        F.max("component").alias("high"))
-                             .where("low < high").select("bucket"), f"apart-{turn}")
-        turn += 1
-        still_open = scratch.save(rest.join(apart, "bucket", "left_semi").select(
-            "bucket", "node", "n_shingles", "component"), f"open-{turn}")
-        scratch.drop(f"open-{turn - 1}", f"hubs-{turn - 1}", f"pairs-{turn - 1}",
-                     f"rest-{turn - 1}", f"apart-{turn - 1}")
+        links = found if links is None else links.union(found)
+        labels = scratch.save(connected_components(links, scratch, f"stars-{turn}"), f"labels-{turn}")
+        still_open = scratch.save(_apart(still_open, labels), f"open-{turn + 1}")
+        scratch.drop(f"open-{turn}", f"hubs-{turn}")
+    if not still_open.isEmpty():
+        found = scratch.save(_rest_of_buckets(still_open, texts, shingle_words, percent, scratch), "links-rest")
+        labels = scratch.save(connected_components(links.union(found), scratch, "stars-rest"), "labels-rest")
     scratch.drop("texts")
-    classes = equal
-    if labels is not None:
-        classes = equal.join(labels, "node", "left") \
-            .withColumn("node", F.coalesce("component", "node")).drop("component")
+    classes = equal.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
     classes = scratch.save(classes.select("set_a", "set_b", F.col("node").alias("component_id")),
                            "classes")
     component = F.coalesce("component_id", "doc_id")
