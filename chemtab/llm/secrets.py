@@ -26,6 +26,9 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Tokens that the models judge.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
+# Pairs' worth of weight that the second character's own frequency has.
+SMOOTHING = 5.0
+
 KINDS = ("assign", "access", "hex", "random")
 _SPANS = "array<struct<start:int,kind_at:int,kind:string,end:int>>"
 
@@ -65,12 +68,12 @@ def _pairs(token: Column) -> Column:
 def labelled_tokens(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     """Samples for :func:`train_randomness`: ``(token, is_random)``.
 
-    Ordinary tokens are the words of eight or more letters in ``sample_docs``
+    Ordinary tokens are the words of eight or more characters in ``sample_docs``
     documents, picked by a hash of their id; random ones are digests of the
     same documents' ids in base 64.
     """
     some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    words = F.regexp_extract_all("text", F.lit("[A-Za-z_]{8,}"), F.lit(0))
+    words = F.regexp_extract_all("text", F.lit("[A-Za-z0-9_/-]{8,}"), F.lit(0))
     digest = F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 512)))
     return some.select(F.explode(words).alias("token"), F.lit(False).alias("is_random")) \
         .union(some.select(digest, F.lit(True)))
@@ -87,17 +90,20 @@ def train_randomness(samples: DataFrame) -> list[float]:
     rows = samples.where(F.length("token") > 1) \
         .select("is_random", F.explode(_pairs(F.col("token"))).alias("pair")) \
         .groupBy("is_random", "pair").count().collect()
-    counts = {True: [0.5] * (size * size), False: [0.5] * (size * size)}
+    counts = {True: [0.0] * (size * size), False: [0.0] * (size * size)}
     for label, pair, n in rows:
         counts[label][pair] += n
     logs = {}
     for label, own in counts.items():
-        sums = [sum(own[i * size:(i + 1) * size]) for i in range(size)]
-        logs[label] = [math.log(n / sums[i // size]) for i, n in enumerate(own)]
+        # Pairs that are rarely seen are judged by how common their second character is.
+        second = [sum(own[i::size]) + 0.5 for i in range(size)]
+        first = [sum(own[i * size:(i + 1) * size]) for i in range(size)]
+        logs[label] = [math.log((n + SMOOTHING * second[i % size] / sum(second)) / (first[i // size] + SMOOTHING))
+                       for i, n in enumerate(own)]
     return [a - b for a, b in zip(logs[True], logs[False], strict=True)]
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 1.0,
+def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 3.2,
                  out: str = "spans") -> DataFrame:
     """Add the secrets of each text to ``docs``, as column ``out``.
 

@@ -201,8 +201,10 @@ def train_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model
 def score_toxicity(docs: DataFrame, model: Model, out: str = "score") -> DataFrame:
     """``docs`` with column ``out``: the probability that a text is toxic, from its text alone.
 
-    Null and empty texts get the score of a text without any known n-gram.
+    Null and empty texts get the score of a text without any known n-gram.  A
+    column of that name is replaced.
     """
+    docs = docs.drop(out)
     known = model.weights != 0
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.weights, known, model.constant))
