@@ -219,8 +219,7 @@ def rules_limit(spark: SparkSession, data_dir: str, diameter: int = D,
     return rex.rules_table(_t(spark, data_dir, *RULE_TABLES), diameter, "any", limit)
 
 
-# The hot reaction id and one of its substrates: ids that every block of the
-# data shares, so the lookup has rows at every size.
+# Default pair of the lookup; whether it has rows depends on the data.
 LOOKUP_REACTION = "rxn00001"
 LOOKUP_COMPOUND = "cpd00001"
 
@@ -232,6 +231,23 @@ def rules_point_lookup(spark: SparkSession, data_dir: str, repo_rxn_id: str = LO
                                   substrate_cpd, diameter)
 
 
+def rules_point_lookup_hot(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:
+    """Export rows of the busiest reaction and its most frequent named substrate compound."""
+    rules = rex.rules_table(_t(spark, data_dir, *RULE_TABLES), diameter, "any")
+    pairs = rules.groupBy("repo_rxn_id", "rule_substrate_cpd").count()
+    busiest = pairs.groupBy("repo_rxn_id").agg(F.sum("count").alias("n")) \
+        .orderBy(F.desc("n"), "repo_rxn_id").first()
+    if busiest is None:
+        return rules.limit(0)
+    compound = pairs.where((F.col("repo_rxn_id") == busiest["repo_rxn_id"])
+                           & (F.col("rule_substrate_cpd") != "")) \
+        .orderBy(F.desc("count"), "rule_substrate_cpd").first()
+    if compound is None:
+        return rules.limit(0)
+    return rules_point_lookup(spark, data_dir, busiest["repo_rxn_id"],
+                              compound["rule_substrate_cpd"], diameter)
+
+
 def rule_name(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:
     """Readable names of the export's rules."""
     return rules_export(spark, data_dir, diameter).select(

@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 from chemtab.functions.text import cell_value, condition_key
 from chemtab.operators.joins import broadcast_each_if_small, broadcast_if_small, missing_keys
 from chemtab.schemas import CONDITION_COLUMNS
-from chemtab.session import run_concurrently
 
 VALID_ACTIONS = ("I", "E", "N", "D")
 CONDITION_IDS = ("environment_id", "organism_id", "project_id")
-# Bound on the number of condition columns of the wide matrix (Spark's own
-# default bound for pivot values).
-MAX_CONDITIONS = 10_000
+# Condition keys in one block of the dense long matrix, and the most that are
+# broadcast when a matrix is cut to its first keys.
+KEYS_PER_BLOCK = 1_000
+MAX_BROADCAST_KEYS = 10_000
 # Width of the observation id range of one piece of a split condition list,
 # hence the most entries a piece can hold.
 IDS_PER_PIECE = 100_000
@@ -263,31 +263,29 @@ def matrix_cells(observations: DataFrame, compounds: DataFrame,
                  unknown: DataFrame | None = None) -> DataFrame:
     """Long matrix: ``compound_id, env_org_proj_id, action, value``, one row per cell.
 
-    Cells of compounds that are not in the compound table are left out, by
-    an anti join with the (usually broadcast) unknown compound ids; pass
-    ``unknown`` (from :func:`unknown_compounds`) to reuse a set already made.
-    Conditions need not exist in the dimension tables.
+    Cells of compounds that are not in the compound table are left out.  The
+    observations are read once and reduced before the join, after which a
+    compound has at most one row per condition.  Pass ``unknown`` (from
+    :func:`unknown_compounds`) to reuse a set already made.  Conditions need
+    not exist in the dimension tables.
     """
     winners = cell_winners(observations)
     if unknown is None:
-        unknown = unknown_compounds(observations, compounds)
-    kept = winners.join(unknown.select("compound_id"), "compound_id", "left_anti")
+        known = compounds.select(F.col("id").alias("compound_id"))
+        kept = winners.join(known, "compound_id", "left_semi")
+    else:
+        kept = winners.join(unknown.select("compound_id"), "compound_id", "left_anti")
     return kept.select("compound_id", condition_key(*CONDITION_IDS).alias("env_org_proj_id"),
                        "action", cell_value("action", "confidence").alias("value"))
 
 
-def condition_keys(cells: DataFrame, max_keys: int = MAX_CONDITIONS) -> list[str]:
-    """The sorted distinct condition keys of a cell table.
+def condition_keys(cells: DataFrame) -> list[str]:
+    """The sorted distinct condition keys of a cell table: the columns of the wide matrix.
 
-    Raises if there are more than ``max_keys``: a wider matrix should stay in
-    long form.  Only the keys (at most ``max_keys`` short strings) reach the
-    driver.
+    There are at most as many as combinations of the fixed dimension tables.
     """
-    keys = [r[0] for r in cells.select("env_org_proj_id").distinct()
-            .orderBy("env_org_proj_id").limit(max_keys + 1).collect()]
-    if len(keys) > max_keys:
-        raise ValueError(f"more than {max_keys} condition keys; keep the matrix in long form")
-    return keys
+    return [r[0] for r in cells.select("env_org_proj_id").distinct()
+            .orderBy("env_org_proj_id").collect()]
 
 
 def matrix_limit(cells: DataFrame, max_conditions: int) -> DataFrame:
@@ -302,71 +300,37 @@ def matrix_limit(cells: DataFrame, max_conditions: int) -> DataFrame:
         return cells
     chosen = cells.select("env_org_proj_id").distinct().orderBy("env_org_proj_id") \
         .limit(max_conditions)
-    chosen = broadcast_if_small(chosen, MAX_CONDITIONS)
+    chosen = broadcast_if_small(chosen, MAX_BROADCAST_KEYS)
     return cells.join(chosen, "env_org_proj_id", "left_semi").select(*cells.columns)
 
 
-_CELL = "struct<action:string,value:double>"
-
-
-def _dense_per_compound(cells: DataFrame, compounds: DataFrame, keys: list[str]) -> DataFrame:
-    """``compound_id, dense``: every compound with one cell slot per key.
-
-    ``dense[i]`` is the ``(action, value)`` of the compound's cell under
-    ``keys[i]``, null where it has none; ``dense`` is null for a compound
-    without any cell.  Each cell's key position comes from a broadcast join
-    with the key table, at most :data:`MAX_CONDITIONS` keys (more raise).
-    Per compound, the cells are sorted by position and each is preceded by
-    nulls for the empty slots before it, so building a row is linear in the
-    number of keys (a map lookup per key would scan the map each time).
-    Only the cells and the compound ids are shuffled, once, by compound.
-    """
-    if len(keys) > MAX_CONDITIONS:
-        raise ValueError(
-            f"more than {MAX_CONDITIONS} condition keys; keep the matrix in long form")
-    index = cells.sparkSession.createDataFrame(
-        list(enumerate(keys)), "_pos int, env_org_proj_id string")
-    placed = cells.join(F.broadcast(index), "env_org_proj_id", "inner")
-    grouped = placed.groupBy("compound_id").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "action", "value"))).alias("_cells"))
-    empty = F.lit(None).cast(_CELL)
-
-    def slot_run(cell, i):
-        before = F.coalesce(F.get(F.col("_cells"), i - 1)["_pos"], F.lit(-1))
-        return F.concat(F.array_repeat(empty, cell["_pos"] - before - 1),
-                        F.array(F.struct(cell["action"].alias("action"),
-                                         cell["value"].alias("value")).cast(_CELL)))
-
-    filled = F.flatten(F.transform("_cells", slot_run))
-    dense = F.concat(filled, F.array_repeat(empty, F.lit(len(keys)) - F.size(filled)))
-    ids = compounds.select(F.col("id").alias("compound_id"))
-    return ids.join(grouped.select("compound_id", dense.alias("dense")), "compound_id", "left")
-
-
 def matrix_dense_cells(cells: DataFrame, compounds: DataFrame,
-                       keys: list[str] | None = None) -> DataFrame:
+                       keys: list[str] | None = None,
+                       keys_per_block: int = KEYS_PER_BLOCK) -> DataFrame:
     """Dense long matrix: every compound with every condition key of ``cells``.
 
-    Columns: compound_id, env_org_proj_id, observed, action, value.  Cells
-    are placed in a per-compound slot array (see :func:`_dense_per_compound`),
-    and the dense rows are generated locally by zipping it with the (bounded)
-    key list, so only the compound ids and the observed cells are shuffled.
+    Columns: compound_id, env_org_proj_id, observed, action, value.  The keys
+    are a table, dealt into blocks of about ``keys_per_block``; a compound
+    meets each block once, together with its own cells of that block, so no
+    row grows with the number of keys.  ``keys`` replaces the keys of ``cells``.
     """
-    keys = condition_keys(cells) if keys is None else keys
-    if not keys:
-        return compounds.sparkSession.createDataFrame(
-            [], "compound_id bigint, env_org_proj_id string, observed boolean, "
-                "action string, value double")
-    per_compound = _dense_per_compound(cells, compounds, keys)
-    slots = F.coalesce(F.col("dense"), F.array_repeat(F.lit(None).cast(_CELL), len(keys)))
-    zipped = per_compound.select(
-        "compound_id",
-        F.explode(F.arrays_zip(F.array(*[F.lit(k) for k in keys]).alias("k"),
-                               slots.alias("c"))).alias("z"))
-    cell = F.col("z.c")
-    return zipped.select("compound_id", F.col("z.k").alias("env_org_proj_id"),
-                         cell.isNotNull().alias("observed"),
-                         cell["action"].alias("action"), cell["value"].alias("value"))
+    if keys is None:
+        named = cells.select("env_org_proj_id").distinct()
+    else:
+        named = cells.sparkSession.createDataFrame([(k,) for k in keys], "env_org_proj_id string")
+    n_blocks = -(-named.count() // keys_per_block)
+    block = F.pmod(F.xxhash64("env_org_proj_id"), F.lit(max(n_blocks, 1))).cast("int")
+    blocks = named.groupBy(block.alias("_block")) \
+        .agg(F.collect_list("env_org_proj_id").alias("_keys"))
+    own = cells.groupBy("compound_id", block.alias("_block")).agg(F.map_from_entries(F.collect_list(
+        F.struct("env_org_proj_id", F.struct("action", "value")))).alias("_cells"))
+    ids = compounds.select(F.col("id").alias("compound_id"),
+                           F.explode(F.sequence(F.lit(0), F.lit(max(n_blocks, 1) - 1))).alias("_block"))
+    dense = ids.join(own, ["compound_id", "_block"], "left").join(blocks, "_block") \
+        .select("compound_id", "_cells", F.explode("_keys").alias("env_org_proj_id"))
+    cell = F.try_element_at("_cells", "env_org_proj_id")
+    return dense.select("compound_id", "env_org_proj_id", cell.isNotNull().alias("observed"),
+                        cell["action"].alias("action"), cell["value"].alias("value"))
 
 
 def matrix_wide(cells: DataFrame, compounds: DataFrame,
@@ -375,14 +339,14 @@ def matrix_wide(cells: DataFrame, compounds: DataFrame,
 
     One row per compound of the compound table, observed or not; a cell is
     null when unobserved or not detected (N, D).  Columns follow the sorted
-    key order; column ``i`` reads slot ``i`` of the per-compound slot array.
+    key order, however many there are.
     """
     keys = condition_keys(cells) if keys is None else keys
+    ids = compounds.select(F.col("id").alias("compound_id"))
     if not keys:
-        return compounds.select(F.col("id").alias("compound_id"))
-    per_compound = _dense_per_compound(cells, compounds, keys)
-    return per_compound.select(
-        "compound_id", *[F.col("dense")[i]["value"].alias(k) for i, k in enumerate(keys)])
+        return ids
+    wide = cells.groupBy("compound_id").pivot("env_org_proj_id", keys).agg(F.first("value"))
+    return ids.join(wide, "compound_id", "left")
 
 
 def matrix_key_check(observations: DataFrame, compounds: DataFrame,
@@ -406,17 +370,18 @@ def key_check_with(observations: DataFrame, compounds: DataFrame,
     valid = observations.where(F.col("action").isin(*VALID_ACTIONS)
                                & F.col("compound_id").isNotNull())
     counts = valid.groupBy("compound_id", *CONDITION_IDS).agg(F.count("*").alias("n"))
-    if unknown is None:
-        unknown = unknown_compounds(observations, compounds)
-    unknown = unknown.select("compound_id")
+    known = compounds.select(F.col("id").alias("compound_id"))
+    missing, present = ("left_anti", "left_semi")
+    if unknown is not None:
+        known, missing, present = unknown.select("compound_id"), "left_semi", "left_anti"
 
-    unknown_cpd = counts.join(unknown, "compound_id", "left_semi") \
+    unknown_cpd = counts.join(known, "compound_id", missing) \
         .groupBy("compound_id").agg(F.sum("n").alias("n_observations")) \
         .select(F.lit("unknown_compound").alias("kind"),
                 F.col("compound_id").cast("string").alias("key_value"), "n_observations")
 
     env, org, prj = dims
-    triples = counts.join(unknown, "compound_id", "left_anti") \
+    triples = counts.join(known, "compound_id", present) \
         .where(F.col("environment_id").isNotNull() & F.col("organism_id").isNotNull()
                & F.col("project_id").isNotNull()) \
         .groupBy(*CONDITION_IDS).agg(F.sum("n").alias("n_observations"))
@@ -442,17 +407,15 @@ def observation_quarantine(observations: DataFrame, compounds: DataFrame,
 
     Checks in order: 'unknown_action', 'missing_confidence' (I or E without
     confidence), 'unknown_compound', 'unknown_condition'.  Columns: id,
-    compound_id, action, reason.  The compound check is a left join to the
-    unknown compound ids (see :func:`unknown_compounds`), broadcast when
-    their bounded count allows, so the observations are not shuffled; the
-    dimension checks use broadcast id sets of bounded size.
+    compound_id, action, reason.  The observations are read once and joined
+    with the compound ids directly, so that adaptive execution can split a
+    compound with a large share of them; the dimension checks use broadcast id
+    sets of bounded size.
     """
-    dims, unknown = run_concurrently(
-        lambda: condition_dimensions(environments, organisms, projects),
-        lambda: unknown_compounds(observations, compounds, flag="_unknown_cpd"))
-    env, org, prj = dims
+    env, org, prj = condition_dimensions(environments, organisms, projects)
+    known = compounds.select(F.col("id").alias("compound_id"), F.lit(True).alias("_known"))
     obs = observations.select("id", "compound_id", "action", "confidence", *CONDITION_IDS)
-    flagged = obs.join(unknown, "compound_id", "left") \
+    flagged = obs.join(known, "compound_id", "left") \
         .join(env.select(F.col("environment_id").alias("_env")),
               obs.environment_id == F.col("_env"), "left") \
         .join(org.select(F.col("organism_id").alias("_org")),
@@ -462,7 +425,7 @@ def observation_quarantine(observations: DataFrame, compounds: DataFrame,
     action = F.col("action")
     reason = F.when(action.isNull() | ~action.isin(*VALID_ACTIONS), F.lit("unknown_action")) \
         .when(action.isin("I", "E") & F.col("confidence").isNull(), F.lit("missing_confidence")) \
-        .when(F.col("compound_id").isNull() | F.col("_unknown_cpd").isNotNull(),
+        .when(F.col("_known").isNull(),
               F.lit("unknown_compound")) \
         .when(F.col("_env").isNull() | F.col("_org").isNull() | F.col("_prj").isNull(),
               F.lit("unknown_condition"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 
+from pyspark.sql import functions as F
+
 from chemtab.functions import text as tx
 from chemtab.operators import compounds as cp
 from chemtab.operators import observations as ob
@@ -306,13 +308,15 @@ def test_wide_and_dense_match_brute_force(spark):
         assert (r.action, r.value) == (cell or (None, None))
 
 
-def test_wide_matrix_refuses_too_many_keys(spark):
-    import pytest
-
-    cells = spark.createDataFrame([(1, "k", "E", 0.5)],
-                                  "compound_id bigint, env_org_proj_id string, action string, "
-                                  "value double")
-    compounds = spark.createDataFrame([(1, "c1", "C1", 1.0)], S.COMPOUNDS)
-    keys = [f"k{i}" for i in range(ob.MAX_CONDITIONS + 1)]
-    with pytest.raises(ValueError):
-        ob.matrix_wide(cells, compounds, keys)
+def test_matrix_of_more_than_ten_thousand_conditions(spark):
+    n = 10_001
+    cells = spark.range(n).selectExpr(
+        "1L as compound_id", "concat('k', id) as env_org_proj_id", "'E' as action",
+        "cast(id as double) as value")
+    compounds = spark.createDataFrame([(1, "c1", "C1", 1.0), (2, "c2", "C2", 2.0)], S.COMPOUNDS)
+    dense = ob.matrix_dense_cells(cells, compounds).groupBy("compound_id").agg(
+        F.count_distinct("env_org_proj_id").alias("keys"), F.sum("value").alias("total")).collect()
+    assert {tuple(r) for r in dense} == {(1, n, n * (n - 1) / 2), (2, n, None)}
+    wide = {r["compound_id"]: r for r in ob.matrix_wide(cells, compounds).collect()}
+    assert len(wide[1]) == n + 1
+    assert all(wide[1][f"k{i}"] == i and wide[2][f"k{i}"] is None for i in range(0, n, 97))

@@ -15,7 +15,7 @@ from chemtab.operators import observations as ob
 from chemtab.plans import rules_export as rex
 from chemtab.schemas import RULE_TABLES
 from chemtab.sources.tables import read_tables
-from tests.conftest import as_bag
+from tests.conftest import as_bag, assert_same_rows
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -130,7 +130,9 @@ def test_point_lookup_and_prefix(spark, small_dir):
     got = rules.rules_point_lookup(spark, small_dir, one[0], one[1])
     want = everything.where((F.col("repo_rxn_id") == one[0])
                             & (F.col("rule_substrate_cpd") == one[1]))
-    assert got.count() == want.count() > 0
+    assert_same_rows(got.collect(), want.collect())
+    assert got.count() > 0
+    assert rules.rules_point_lookup_hot(spark, small_dir).count() > 0
     assert rules.rules_point_lookup(spark, small_dir, "no such", "id").count() == 0
 
 
@@ -170,24 +172,18 @@ def test_distributed_first_rows_equal_top_k(spark, small_dir, tmp_path):
         == as_bag(first_rows(export, rule_order, n).collect())
 
 
-def test_compound_checks_leave_observations_in_place(spark, small_dir):
+def test_observations_are_read_once_for_cells_and_quarantine(spark, small_dir):
     t = read_tables(spark, small_dir, ["observations", "compounds", "environments",
                                        "organisms", "projects"])
-    # Without size-based broadcasts only the checked broadcasts remain, so
-    # a sort-merge join here would mean the observations are shuffled.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        quarantine = ob.observation_quarantine(t["observations"], t["compounds"],
-                                               t["environments"], t["organisms"],
-                                               t["projects"])
-        cells = ob.matrix_cells(t["observations"], t["compounds"])
-        check = ob.matrix_key_check(t["observations"], t["compounds"], t["environments"],
-                                    t["organisms"], t["projects"])
-        for df in (quarantine, cells, check):
-            text = plan_text(df, "simple")
-            # The topmost compound join meets the observations (or cells); the
-            # ids-only join that finds the unknown compounds sits below it.
-            joins = [ln for ln in text.splitlines() if "Join" in ln and "compound_id" in ln]
-            assert joins and "BroadcastHashJoin" in joins[0], joins
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    dims = t["environments"], t["organisms"], t["projects"]
+    for df, scans in ((ob.matrix_cells(t["observations"], t["compounds"]), 1),
+                      (ob.observation_quarantine(t["observations"], t["compounds"], *dims), 1),
+                      (ob.matrix_key_check(t["observations"], t["compounds"], *dims), 2)):
+        lines = plan_text(df, "simple").splitlines()
+        assert sum("FileScan" in ln and "observations.parquet" in ln for ln in lines) == scans
+
+
+def test_condition_limit(spark, small_dir):
+    everything = observations.condition_attributes(spark, small_dir).collect()
+    few = observations.condition_limit(spark, small_dir, 3).collect()
+    assert len(few) == 3 and set(few) <= set(everything)

@@ -177,3 +177,10 @@ def rules_read_count(spark, path):
     from chemtab.sources.delimited import read_delimited
 
     return read_delimited(spark, path, schema=RULE_EXPORT_SCHEMA).count()
+
+
+def test_name_key_file_with_a_separator_that_patterns_use(spark, tmp_path):
+    # Names and keys made up for the test.
+    (tmp_path / "names.txt").write_text("ab|C|K1\ncd|C|K2\nab|C|K3\n")
+    got = read_name_key_file(spark, str(tmp_path), sep="|").collect()
+    assert {(r.name, r.inchikey) for r in got} == {("ab", "K3"), ("cd", "K2")}
