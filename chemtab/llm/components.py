@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from chemtab.llm.scratch import Scratch
 
+# Edges in one partition of the tables that the steps write.
+EDGES_PER_PARTITION = 1_000_000
+
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
@@ -27,20 +30,25 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "stars"
     edges in either direction do no harm.  Nodes without an edge have no row.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    now = scratch.save(edges.where("a <> b").select(low.alias("a"), high.alias("b")).distinct(),
+    parts = 1 + edges.count() // EDGES_PER_PARTITION
+
+    def save(df: DataFrame, step: str) -> DataFrame:
+        return scratch.save(df.coalesce(parts), step)
+
+    now = save(edges.where("a <> b").select(low.alias("a"), high.alias("b")).distinct(),
                        f"{name}-0")
     state, turn = _state(now), 0
     while state[0]:
         turn += 1
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        near = scratch.save(both.groupBy("a").agg(F.min("b").alias("m"))
+        near = save(both.groupBy("a").agg(F.min("b").alias("m"))
                             .select("a", F.least("a", "m").alias("m")), f"{name}-near-{turn}")
-        large = scratch.save(both.where("b > a").join(near, "a")
+        large = save(both.where("b > a").join(near, "a")
                              .select(F.col("m").alias("a"), "b").distinct(), f"{name}-large-{turn}")
-        least = scratch.save(large.groupBy("b").agg(F.min("a").alias("m")), f"{name}-least-{turn}")
+        least = save(large.groupBy("b").agg(F.min("a").alias("m")), f"{name}-least-{turn}")
         small = large.join(least, "b").select(F.col("m").alias("a"), F.col("a").alias("b")) \
             .where("a <> b").union(least.select(F.col("m").alias("a"), "b")).distinct()
-        after = scratch.save(small, f"{name}-{turn}")
+        after = save(small, f"{name}-{turn}")
         scratch.drop(f"{name}-{turn - 1}", f"{name}-near-{turn}", f"{name}-large-{turn}",
                      f"{name}-least-{turn}")
         before, state, now = state, _state(after), after

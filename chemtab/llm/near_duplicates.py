@@ -7,7 +7,7 @@ order of its own (optimal densification), so that short texts too agree in
 each bin with a probability of their Jaccard similarity.  ``ROWS`` neighbouring
 bins make one band, and documents equal in a band share a bucket.
 
-A bucket never emits all its pairs.  In each of a few rounds one of its
+A bucket never emits all its pairs.  In each round one of its
 documents is the hub, and only the star of hub and members is proposed and
 confirmed on the full sets.  That joins nearly all that belongs together.
 Where a bucket still holds documents of several components, those outside the
@@ -34,7 +34,7 @@ from chemtab.llm.text_arrays import mix, word_blocks
 ROWS, BANDS = 5, 32
 BINS = ROWS * BANDS
 # Rounds of stars, each with other hubs.
-STARS = 2
+STARS = 1
 # Documents on either side of a block when the rest of a bucket is compared.
 BLOCK_DOCS = 1000
 
