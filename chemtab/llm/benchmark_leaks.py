@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemtab.llm.scratch import Scratch
-from chemtab.llm.text_arrays import Words, mix, rolling, word_blocks
+from chemtab.llm.text_arrays import Words, rolling, word_blocks
 
 # Template words in a window.
 WINDOW = 8
