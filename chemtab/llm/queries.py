@@ -49,7 +49,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> Model:
     """A toxicity model from the labelled documents that aren't held out."""
     known = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return train_toxicity(documents.select("doc_id", "text").join(known, "doc_id"))
+    return train_toxicity(documents, known)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

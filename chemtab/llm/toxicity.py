@@ -1,9 +1,9 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
 An n-gram's feature is its naive Bayes log-count ratio: how much likelier it
-is to occur in a toxic text than in another.  The ratios come from counts over
-all labelled texts, which Spark adds up.  A logistic regression on the scaled
-features of a bounded sample then weighs them.  Scoring is one pass over the
+is to occur in a toxic text than in another.  The ratios come from counts over a
+large, bounded sample of the labelled texts, which Spark adds up.  A logistic
+regression on the scaled features of a smaller one then weighs them.  Scoring is one pass over the
 texts with the weights of one fixed-size table.
 """
 
@@ -22,7 +22,9 @@ from chemtab.llm.text_arrays import BLOCK_BYTES, BREAKS, text_bytes
 # n-grams are hashed into a table of this many bits; lengths in bytes.
 TABLE_BITS = 18
 LENGTHS = (4, 5, 6)
-# Labelled texts that the regression is fitted on, picked by a hash of their id.
+# Labelled texts that n-grams are counted in, and those of them that the
+# regression is fitted on, picked by a hash of their id.
+COUNTED_DOCS = 100_000
 SAMPLE_DOCS = 12_000
 # n-grams that the regression weighs: those that tell the classes apart best.
 FEATURES = 4096
@@ -72,7 +74,7 @@ class Model:
 
 
 def _gram_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Texts per class, and texts per class with each n-gram, over all labelled texts."""
+    """Texts per class, and texts per class with each n-gram, with each n-gram."""
     size = 1 << TABLE_BITS
 
     def count(batches):
@@ -159,15 +161,28 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray,
     return w[:-1], float(w[-1])
 
 
-def train_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
-    """Learn from ``labelled(doc_id, text, label)``, whose label is 1 for toxic texts.
+def _pick_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``doc_id, label`` of at most ``most`` labelled documents, evenly by a hash of the id."""
+    known = docs.select("doc_id").join(labels, "doc_id")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    # Thinned in every task first, so that the final cut gets few rows more than it keeps.
+    share = min(1.0, 1.1 * most / max(known.count(), 1))
+    return known.where(place < int(share * (1 << 40))).orderBy(place, "doc_id").limit(most)
 
-    Rows with a null label are left out.  Counts cover all labelled texts; the
-    regression is fitted on at most ``sample_docs`` of them.  If a class has no
-    text, every score is the share of toxic texts, smoothed.
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, counted_docs: int = COUNTED_DOCS,
+                   sample_docs: int = SAMPLE_DOCS) -> Model:
+    """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, label)``, 1 for toxic texts.
+
+    Ids are unique in both.  Rows with a null label are left out.  n-grams are
+    counted in at most ``counted_docs`` labelled texts, and the regression is
+    fitted on at most ``sample_docs``.  Only these bounded lists of ids meet the
+    texts, by broadcast, so no text is shuffled.  If a class has no text, every
+    score is the share of toxic texts, smoothed.
     """
-    labelled = labelled.where(F.col("label").isin(0, 1))
-    texts, having = _gram_counts(labelled)
+    docs = docs.select("doc_id", "text")
+    labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label")
+    texts, having = _gram_counts(docs.join(F.broadcast(_pick_labels(docs, labels, counted_docs)), "doc_id"))
     share = float(np.log((texts[1] + 1) / (texts[0] + 1)))
     weights = np.zeros(1 << TABLE_BITS, np.float32)
     if not texts.all():
@@ -190,7 +205,7 @@ def train_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model
                  pa.array([have.get(i, np.zeros(0, np.int32)).tobytes() for i in range(batch.num_rows)],
                           pa.binary())], ["label", "features"])
 
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs) \
+    sample = docs.join(F.broadcast(_pick_labels(docs, labels, sample_docs)), "doc_id") \
         .select("text", F.col("label").cast("int")).mapInArrow(pick, "label int, features binary").toArrow()
     rows = [np.frombuffer(f, np.int32) for f in sample.column("features").to_pylist()]
     fitted, constant = _fit(rows, sample.column("label").to_numpy().astype(float), ratio[best])
