@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chemtab.operators import compounds as cp
+from chemtab.operators import exchange as ex
 from chemtab.operators import observations as ob
 from chemtab.plans import observation_export as oex
 from chemtab.schemas import COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS
@@ -240,3 +241,15 @@ def matrix_cells_stream(spark: SparkSession, data_dir: str,
         compact_cells(spark, f"{base}/cells", f"{base}/snapshots", progress["batchId"])
     return current_cells(spark, f"{base}/cells", read_table(spark, data_dir, "compounds"),
                          f"{base}/snapshots")
+
+
+def metabolite_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which organisms excrete compounds that others take up in the same environment."""
+    return ex.metabolite_exchange(ob.known_winners(
+        *(read_table(spark, data_dir, t) for t in ("observations", "compounds"))))
+
+
+def condition_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine similarity of all conditions that share measured compounds."""
+    return ex.condition_similarity(ob.matrix_cells(
+        *(read_table(spark, data_dir, t) for t in ("observations", "compounds"))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chemtab.operators import ec_classes as ec
 from chemtab.operators import reactions as rx
 from chemtab.operators import rules as ru
 from chemtab.operators import species as sp
@@ -219,6 +220,21 @@ def rules_limit(spark: SparkSession, data_dir: str, diameter: int = D,
     return rex.rules_table(_t(spark, data_dir, *RULE_TABLES), diameter, "any", limit)
 
 
+def rules_limit_capped(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:
+    """The any-mode export of one diameter, numbered in the order that row caps follow."""
+    return rex.rules_numbered(_t(spark, data_dir, *RULE_TABLES), diameter)
+
+
+def rules_limit_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The any-mode export of every diameter, numbered per diameter in the order of row caps."""
+    return rex.rules_numbered(_t(spark, data_dir, *RULE_TABLES), None)
+
+
+def ec_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reactions, reactions with rules, and rules per class of the EC hierarchy."""
+    return ec.ec_class_coverage(*(read_table(spark, data_dir, t) for t in ("reaction_links", "rules")))
+
+
 # Default pair of the lookup; whether it has rows depends on the data.
 LOOKUP_REACTION = "rxn00001"
 LOOKUP_COMPOUND = "cpd00001"

@@ -14,10 +14,9 @@ confidence taken ``max_by`` that id, fixed-width buffers that Spark combines
 map-side in a hash aggregate, so a compound holding a large share of all
 rows ships one partial row per cell and task.  The check that the compound exists
 runs on the (much smaller) cells, which is exact because every observation of
-a cell has the same compound, and it is an anti join with the few unknown
-compound ids, broadcast after a bounded count, so the cells stay in place.
-The condition keys are few; the wide layout collects them after checking
-their number against a bound.
+a cell has the same compound.  The condition keys number at most the
+combinations of the fixed dimension tables; the wide layout collects them as
+its column names.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemtab.functions.text import cell_value, condition_key
-from chemtab.operators.joins import broadcast_each_if_small, broadcast_if_small, missing_keys
+from chemtab.operators.joins import broadcast_each_if_small, broadcast_if_small
 from chemtab.schemas import CONDITION_COLUMNS
 
 VALID_ACTIONS = ("I", "E", "N", "D")
@@ -40,9 +39,6 @@ MAX_BROADCAST_KEYS = 10_000
 # Width of the observation id range of one piece of a split condition list,
 # hence the most entries a piece can hold.
 IDS_PER_PIECE = 100_000
-# Most distinct unknown compound ids broadcast to the observations; above it
-# the compound checks are shuffle joins with the compound table.
-MAX_UNKNOWN_COMPOUNDS = 1_000_000
 # Bound on the fixed dimension tables (environments, organisms, projects)
 # below which they are broadcast.
 MAX_DIMENSION_ROWS = 100_000
@@ -247,35 +243,24 @@ def cell_winners(observations: DataFrame) -> DataFrame:
     return last_observations(valid_observations(observations))
 
 
-def unknown_compounds(observations: DataFrame, compounds: DataFrame,
-                      flag: str | None = None,
-                      max_keys: int = MAX_UNKNOWN_COMPOUNDS) -> DataFrame:
-    """Distinct non-null compound ids of ``observations`` that no compound has.
+def known_winners(observations: DataFrame, compounds: DataFrame) -> DataFrame:
+    """:func:`cell_winners` of the compounds in the compound table.
 
-    Column ``compound_id`` (and ``flag`` when named); broadcast after a
-    bounded count (see :func:`chemtab.operators.joins.missing_keys`), so the
-    checks that use it leave the observations (or cells) where they are.
+    The observations are read once and reduced before the join, after which a
+    compound has at most one row per condition.
     """
-    return missing_keys(observations, "compound_id", compounds, "id", flag, max_keys)
+    known = compounds.select(F.col("id").alias("compound_id"))
+    return cell_winners(observations).join(known, "compound_id", "left_semi")
 
 
-def matrix_cells(observations: DataFrame, compounds: DataFrame,
-                 unknown: DataFrame | None = None) -> DataFrame:
+def matrix_cells(observations: DataFrame, compounds: DataFrame) -> DataFrame:
     """Long matrix: ``compound_id, env_org_proj_id, action, value``, one row per cell.
 
-    Cells of compounds that are not in the compound table are left out.  The
-    observations are read once and reduced before the join, after which a
-    compound has at most one row per condition.  Pass ``unknown`` (from
-    :func:`unknown_compounds`) to reuse a set already made.  Conditions need
-    not exist in the dimension tables.
+    Cells of compounds that are not in the compound table are left out.
+    Conditions need not exist in the dimension tables.
     """
-    winners = cell_winners(observations)
-    if unknown is None:
-        known = compounds.select(F.col("id").alias("compound_id"))
-        kept = winners.join(known, "compound_id", "left_semi")
-    else:
-        kept = winners.join(unknown.select("compound_id"), "compound_id", "left_anti")
-    return kept.select("compound_id", condition_key(*CONDITION_IDS).alias("env_org_proj_id"),
+    return known_winners(observations, compounds).select(
+        "compound_id", condition_key(*CONDITION_IDS).alias("env_org_proj_id"),
                        "action", cell_value("action", "confidence").alias("value"))
 
 
@@ -365,23 +350,20 @@ def matrix_key_check(observations: DataFrame, compounds: DataFrame,
 
 
 def key_check_with(observations: DataFrame, compounds: DataFrame,
-                   dims: ConditionDimensions, unknown: DataFrame | None = None) -> DataFrame:
-    """:func:`matrix_key_check` with prepared dimensions (and unknown compound ids)."""
+                   dims: ConditionDimensions) -> DataFrame:
+    """:func:`matrix_key_check` with prepared dimensions."""
     valid = observations.where(F.col("action").isin(*VALID_ACTIONS)
                                & F.col("compound_id").isNotNull())
     counts = valid.groupBy("compound_id", *CONDITION_IDS).agg(F.count("*").alias("n"))
     known = compounds.select(F.col("id").alias("compound_id"))
-    missing, present = ("left_anti", "left_semi")
-    if unknown is not None:
-        known, missing, present = unknown.select("compound_id"), "left_semi", "left_anti"
 
-    unknown_cpd = counts.join(known, "compound_id", missing) \
+    unknown_cpd = counts.join(known, "compound_id", "left_anti") \
         .groupBy("compound_id").agg(F.sum("n").alias("n_observations")) \
         .select(F.lit("unknown_compound").alias("kind"),
                 F.col("compound_id").cast("string").alias("key_value"), "n_observations")
 
     env, org, prj = dims
-    triples = counts.join(known, "compound_id", present) \
+    triples = counts.join(known, "compound_id", "left_semi") \
         .where(F.col("environment_id").isNotNull() & F.col("organism_id").isNotNull()
                & F.col("project_id").isNotNull()) \
         .groupBy(*CONDITION_IDS).agg(F.sum("n").alias("n_observations"))

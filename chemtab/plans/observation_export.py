@@ -18,23 +18,21 @@ Steps:
 Steps 1 to 4 are independent and run concurrently; step 5 follows the check.
 
 Every output is a folder of part files with a header each; none is funnelled
-through a single task.
+through a single task.  Rows are counted while they are written.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chemtab.operators import compounds as cp
 from chemtab.operators import observations as ob
-from chemtab.schemas import (COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS,
-                             CONDITION_SCHEMA)
+from chemtab.schemas import COMPOUND_COLUMNS, CONDITION_COLUMNS
 from chemtab.session import run_concurrently
 from chemtab.sinks.delimited import dated_name, write_delimited
-from chemtab.sources.delimited import read_delimited
 
 OBSERVATION_EXPORT_TABLES = ("observations", "environments", "organisms", "projects",
                              "compounds", "inchikey_lines")
@@ -69,33 +67,23 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
     lookup = cp.inchikey_lookup(tables["inchikey_lines"])
     compounds = cp.compounds_with_inchikey(cpds, lookup)
     cells_path = paths["matrix_cells"]
-    # One set of unknown compound ids (checked once for its size) serves the
-    # cells and the key check.
-    unknown = ob.unknown_compounds(obs, cpds)
-
     # The condition table, the compound table, the cells and the key check do
     # not depend on each other; their jobs run side by side.
+    seen = {name: Observation(name) for name in paths}
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        return df.observe(seen[name], F.count(F.lit(1)).alias("n_rows"))
+
     run_concurrently(
-        lambda: write_delimited(conditions, paths["conditions"], columns=CONDITION_COLUMNS),
-        lambda: write_delimited(compounds, paths["compounds"], columns=COMPOUND_COLUMNS),
-        lambda: ob.matrix_cells(obs, cpds, unknown).write.mode("overwrite").parquet(cells_path),
-        lambda: ob.key_check_with(obs, cpds, dims, unknown).write.mode("overwrite")
+        lambda: write_delimited(counted("conditions", conditions), paths["conditions"], columns=CONDITION_COLUMNS),
+        lambda: write_delimited(counted("compounds", compounds), paths["compounds"], columns=COMPOUND_COLUMNS),
+        lambda: counted("matrix_cells", ob.matrix_cells(obs, cpds)).write.mode("overwrite").parquet(cells_path),
+        lambda: counted("key_check", ob.key_check_with(obs, cpds, dims)).write.mode("overwrite")
         .parquet(paths["key_check"]))
     problems = spark.read.parquet(paths["key_check"])
     if fail_on_problems and problems.limit(1).count() > 0:
         raise ValueError(f"key check found problems; see {paths['key_check']}")
 
-    keys = write_matrix_tsv(spark.read.parquet(cells_path), cpds, paths["matrix"])
-
-    schemas = {"conditions": CONDITION_SCHEMA, "compounds": COMPOUND_EXPORT_SCHEMA,
-               "matrix": T.StructType([T.StructField("compound_id", T.LongType())]
-                                      + [T.StructField(k, T.DoubleType()) for k in keys])}
-
-    def count_of(name: str, path: str):
-        if name in schemas:
-            return lambda: read_delimited(spark, path, schema=schemas[name]).count()
-        return lambda: spark.read.parquet(path).count()
-
-    counts = run_concurrently(*[count_of(name, path) for name, path in paths.items()])
-    counted = [(name, path, n) for (name, path), n in zip(paths.items(), counts)]
-    return spark.createDataFrame(counted, "output string, path string, n_rows long")
+    write_delimited(counted("matrix", ob.matrix_wide(spark.read.parquet(cells_path), cpds)), paths["matrix"])
+    return spark.createDataFrame([(name, path, seen[name].get["n_rows"]) for name, path in paths.items()],
+                                 "output string, path string, n_rows long")

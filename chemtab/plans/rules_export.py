@@ -30,12 +30,11 @@ from pyspark.sql import functions as F
 from chemtab.functions.lists import joined_list
 from chemtab.functions.text import (products_placeholder, rule_name, starts_with_rxn,
                                     unwrap_products)
-from chemtab.operators.joins import (HOT_KEY_ROWS, broadcast_each_if_small,
-                                     missing_key_set, split_hot_join)
+from chemtab.operators.joins import HOT_KEY_ROWS, split_hot_join
 from chemtab.operators.reactions import reaction_info, reactions_named
 from chemtab.operators.rules import rule_product_groups, rules_of_diameter
 from chemtab.operators.species import check_mode, named_species
-from chemtab.plans.ordering import first_rows
+from chemtab.plans.ordering import first_rows, numbered_rows
 from chemtab.schemas import RULE_EXPORT_COLUMNS, RULE_KEY
 
 DEFAULT_DIAMETER = 16
@@ -112,6 +111,17 @@ def rules_table(tables: dict[str, DataFrame], diameter: int | None = DEFAULT_DIA
     return first_rows(out, [F.col(c).asc_nulls_first() for c in LIMIT_ORDER], limit)
 
 
+def rules_numbered(tables: dict[str, DataFrame],
+                   diameter: int | None = DEFAULT_DIAMETER) -> DataFrame:
+    """The any-mode export with ``row_no``, each row's place in :data:`LIMIT_ORDER`.
+
+    Places are counted per diameter.  The rows up to place N are the export
+    capped at N.
+    """
+    return numbered_rows(rules_table(tables, diameter), [F.col(c).asc_nulls_first() for c in LIMIT_ORDER],
+                         within="diameter")
+
+
 def rules_point_lookup(tables: dict[str, DataFrame], repo_rxn_id: str, substrate_cpd: str,
                        diameter: int | None = DEFAULT_DIAMETER, mode: str = "any") -> DataFrame:
     """Export rows of one reaction repository id and one substrate compound id.
@@ -138,11 +148,6 @@ DROP_REASONS = ("no_template", "no_substrate", "no_products", "no_reaction",
                 "reaction_prefix")
 
 
-# Most distinct failing template, species or reaction ids broadcast to the
-# rules; above it those checks are shuffle joins.
-MAX_FAILING_IDS = 1_000_000
-
-
 def rules_dropped_report(tables: dict[str, DataFrame],
                          diameter: int | None = DEFAULT_DIAMETER) -> DataFrame:
     """Rules of a diameter that the any-mode export drops, with the first reason.
@@ -152,43 +157,34 @@ def rules_dropped_report(tables: dict[str, DataFrame],
     reason in the order of :data:`DROP_REASONS`.  Rows here plus the export's
     rows are exactly the rules of the diameter.
 
-    The template, species and reaction checks join the few failing ids
-    (referenced ids made distinct map-side, then compared with their table),
-    broadcast after a bounded count, so the rules are not shuffled for them;
-    only the product check, keyed by the whole rule key, is a shuffle join
-    (against the distinct product-group keys).
+    The rules are read once.  The template, species and reaction checks join
+    the id columns of those tables as they are: small ones are broadcast, and
+    in a shuffle join adaptive execution can split a template or reaction with
+    a large share of the rules.  The product check uses the distinct keys of
+    the product rows, of which no rule key has many.
     """
     rules = rules_of_diameter(tables["rules"], diameter) \
         .select("reaction_id", "substrate_id", "smarts_id", "diameter", "isStereo")
-    no_template = missing_key_set(rules, "smarts_id", tables["smarts"], "id", "_no_template")
-    no_substrate = missing_key_set(rules, "substrate_id", tables["chemical_species"], "id",
-                                   "_no_substrate")
+    def ids(table: str, key: str, flag: str) -> DataFrame:
+        return tables[table].select(F.col("id").alias(key), F.lit(True).alias(flag))
+
     species = tables["chemical_species"].select(F.col("id").alias("_s_id"))
     products = tables["rule_products"]
     if diameter is not None:
         products = products.where(F.col("diameter") == F.lit(diameter))
     prod_keys = products.join(species, products.product_id == species._s_id, "left_semi") \
         .select(*RULE_KEY).distinct().withColumn("_has_products", F.lit(True))
-    # Per referenced reaction id, why it fails (reaction ids are unique).
     seeds = tables["reactions"].select(F.col("id").alias("reaction_id"),
                                        F.col("seed").alias("_seed"))
-    reaction_fail = rules.select("reaction_id").distinct().join(seeds, "reaction_id", "left") \
-        .select("reaction_id",
-                F.when(F.col("_seed").isNull(), F.lit("no_reaction"))
-                .when(~starts_with_rxn("_seed"), F.lit("reaction_prefix"))
-                .alias("_reaction_fail")) \
-        .where(F.col("_reaction_fail").isNotNull())
-    no_template, no_substrate, reaction_fail = broadcast_each_if_small(
-        [no_template, no_substrate, reaction_fail], MAX_FAILING_IDS)
-
     flagged = rules \
-        .join(no_template, "smarts_id", "left") \
-        .join(no_substrate, "substrate_id", "left") \
+        .join(ids("smarts", "smarts_id", "_template"), "smarts_id", "left") \
+        .join(ids("chemical_species", "substrate_id", "_substrate"), "substrate_id", "left") \
         .join(prod_keys, list(RULE_KEY), "left") \
-        .join(reaction_fail, "reaction_id", "left")
-    reason = F.when(F.col("_no_template").isNotNull(), F.lit("no_template")) \
-        .when(F.col("_no_substrate").isNotNull(), F.lit("no_substrate")) \
+        .join(seeds, "reaction_id", "left")
+    reason = F.when(F.col("_template").isNull(), F.lit("no_template")) \
+        .when(F.col("_substrate").isNull(), F.lit("no_substrate")) \
         .when(F.col("_has_products").isNull(), F.lit("no_products")) \
-        .otherwise(F.col("_reaction_fail"))
+        .when(F.col("_seed").isNull(), F.lit("no_reaction")) \
+        .when(~starts_with_rxn("_seed"), F.lit("reaction_prefix"))
     return flagged.select("reaction_id", "substrate_id", "smarts_id", "isStereo",
                           reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -1,11 +1,8 @@
 """Matrix cells kept up to date while observations are added in blocks.
 
-The cell rule (the valid observation with the largest id wins) is the
-largest id with the action and confidence ``max_by`` that id, which
-Structured Streaming keeps as state per cell: each micro-batch emits, in
-update mode, the new winners of the cells it touched.  The state holds one
-row per cell, bounded by compounds times conditions, not by the number of
-observations.
+The cell rule (the valid observation with the largest id wins) needs no
+streaming state: each micro-batch is reduced to its own winners, and the
+largest id over all batches decides when the cells are read.
 
 Each micro-batch is written to its own folder ``batch_id=<n>`` with overwrite,
 so a batch replayed after a failure replaces its own output and the result is
@@ -35,7 +32,7 @@ from chemtab.schemas import OBSERVATIONS
 
 
 def cell_updates(observations: DataFrame) -> DataFrame:
-    """Per (compound, triple) the winning valid observation; works on a stream."""
+    """Per (compound, triple) the winning valid observation of one block."""
     return last_observations(valid_observations(observations))
 
 
@@ -51,12 +48,11 @@ def start_cell_stream(spark: SparkSession, source_path: str, out_path: str,
     reader = spark.readStream.schema(OBSERVATIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = cell_updates(reader.parquet(source_path))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        cell_updates(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch) \
+    writer = reader.parquet(source_path).writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint_location)
     if available_now:
         writer = writer.trigger(availableNow=True)
