@@ -9,12 +9,14 @@ one other value wherever it stands, text that is alike by chance does not.
 
 Windows of the plain words are matched as well.  They find copies whose
 template has changed, such as those in capitals, where each word looks like a
-name, and items that are mostly numbers or names.
+name, and items that are mostly numbers or names.  An item too short for a
+window is one window of its own length, and has to match word for word.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemtab.llm.scratch import Scratch
-from chemtab.llm.text_arrays import Words, rolling, word_blocks
+from chemtab.llm.text_arrays import Words, mix, rolling, word_blocks
 
 # Words in a window.
 WINDOW = 8
@@ -92,13 +94,15 @@ def template(words: Words, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, own | _U64(4)), np.where(kind > 0, own, _U64(0))
 
 
-def text_windows(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+def text_windows(texts: DataFrame, among: np.ndarray | None = None, short: Sequence[int] = ()) -> DataFrame:
     """Windows of ``texts(id, text)``: hash, size, place, the text's number of windows of that size, values.
 
     Windows of template words have size 0 and their placeholders' values; those
     of mostly placeholders say nothing and are left out.  Windows of plain words
-    have the hashes of these words as values.  ``among`` is a bit table; windows
-    it doesn't have are left out too.
+    have the hashes of these words as values.  Without ``among``, a text of fewer
+    than ``WINDOW`` words is one window of plain words.  ``among`` is a bit table;
+    windows it doesn't have are left out too, and the first of each that is as
+    long as one of the ``short`` sizes is added.
     """
     shared = texts.sparkSession.sparkContext.broadcast(among)
 
@@ -107,23 +111,31 @@ def text_windows(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame
         for batch in batches:
             ids, column = batch.column("id").to_numpy(), batch.column("text")
             for row, after, words in word_blocks(column, fold_case=True):
-                if len(words.begin) < WINDOW:
+                if not len(words.begin):
                     continue
                 own = _plain(column.slice(row, after - row), words)
                 shape, slots = template(words, own)
                 owner = words.owner()
-                for size in (0, WINDOW):
+                length = np.diff(words.first)
+                for size in (0, WINDOW, *(range(1, WINDOW) if bits is None else short)):
                     span, values = size or WINDOW, own if size else slots
+                    if len(own) < span:
+                        continue
                     # Adding the size keeps plain windows apart from template windows of the same words.
                     hashes = rolling(own if size else shape, span) + _U64(size)
                     good = owner[span - 1:] == owner[:len(hashes)]
                     if not size:
                         good &= 2 * np.convolve(slots > 0, np.ones(span, np.int64), "valid") <= span
+                    if bits is None and span < WINDOW:
+                        good &= length[owner[:len(hashes)]] == span
                     windows = np.bincount(owner[:len(hashes)][good], minlength=len(words.first) - 1)
                     if bits is not None:
                         spot = hashes >> _U64(64 - FILTER_BITS)
                         good &= (bits[spot >> _U64(6)] >> (spot & _U64(63)) & _U64(1)).astype(bool)
                     at = np.flatnonzero(good)
+                    if span < WINDOW:
+                        # A common word or phrase counts once in a text.
+                        at = at[np.unique(hashes[at] ^ mix(owner[at].astype(_U64)), return_index=True)[1]]
                     each = values[at[:, None] + np.arange(span)].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[row + owner[at]]), pa.array(hashes[at].view(np.int64)),
@@ -154,14 +166,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch | No
     ``text``; other columns are ignored.  Returns one row per document and item
     found in it: ``doc_id``, ``item_id``, ``matched`` (the largest share of the
     item's template or plain windows along one alignment) and ``verbatim`` (no
-    value was changed there; where only plain words match, all of them do).  Null texts, and items or documents of fewer than ``WINDOW`` words,
-    are in no row.  Repeated items each have their rows.
+    value was changed there; where only plain words match, all of them do).
+    Items of fewer than ``WINDOW`` words are found where all their words stand
+    in a row, so an item of one common word is in many documents.  Null and
+    blank texts are in no row.  Repeated items each have their rows.
     """
     scratch = scratch or Scratch(docs.sparkSession, "benchmark_leaks")
     items = scratch.save(text_windows(benchmark.where("item_id is not null").select(
         F.col("item_id").cast("long").alias("id"), "text")), "items")
-    found = text_windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"),
-                         _bit_table(items))
+    short = [r["size"] for r in items.where(F.col("size").between(1, WINDOW - 1)).select("size").distinct().collect()]
+    found = text_windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), _bit_table(items), short)
     found = scratch.save(found.drop("windows", "size"), "candidates")
     both = found.withColumnsRenamed({"id": "doc_id", "place": "at", "values": "here"}) \
         .join(items.withColumnRenamed("id", "item_id"), "window") \
