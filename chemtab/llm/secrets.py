@@ -3,8 +3,9 @@
 Three patterns find assigned credentials, access-key ids and long hexadecimal
 strings.  What they miss is judged by two character Markov models, one of
 random strings and one of ordinary identifiers: a long token counts as random
-when its letters follow each other more as in the first.  Everything runs as
-SQL expressions.
+when its letters follow each other more as in the first.  How much more is set
+apart for keys of few different characters, which tell less per character.
+Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemtab.llm.scratch import Scratch
+
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"""([A-Za-z0-9+/_.=-]+)""")
 # In these two, the required length is part of the pattern: a shorter run has no longer one inside.
@@ -25,6 +28,12 @@ LEAST_VALUE = 6
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Tokens that the models judge.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+LEAST_TOKEN = 20
+# Keys with a threshold of their own: upper-case hexadecimal, lower-case letters with digits, and base 64.
+KEYS = (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$",
+        r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[0-9A-Za-z+/]+=*$")
+# Share of random keys that may fall below their threshold, and of ordinary tokens like them that may lie above it.
+MISSED, MISTAKEN = 0.005, 0.001
 
 # Pairs' worth of weight that the second character's own frequency has.
 SMOOTHING = 5.0
@@ -65,29 +74,47 @@ def _pairs(token: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: _pair(token, i))
 
 
+def _mean_ratio(token: Column, ratios: list[float]) -> Column:
+    table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
+    total = F.aggregate(_pairs(token), F.lit(0.0), lambda acc, pair: acc + F.get(table, pair))
+    return total / (F.length(token) - 1)
+
+
 def labelled_tokens(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     """Samples for :func:`train_randomness`: ``(token, is_random)``.
 
     Ordinary tokens are the words of eight or more characters in ``sample_docs``
-    documents, picked by a hash of their id; random ones are digests of the
-    same documents' ids in base 64.
+    documents, picked by a hash of their id, outside of what the three patterns
+    match.  Random ones are digests of the same documents' ids in base 64,
+    upper-case hexadecimal and base 36.
     """
     some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    words = F.regexp_extract_all("text", F.lit("[A-Za-z0-9_/-]{8,}"), F.lit(0))
-    digest = F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 512)))
+    text = F.col("text")
+    for pattern in (ASSIGN, ACCESS, HEX):
+        text = F.regexp_replace(text, pattern, " ")
+    words = F.regexp_extract_all(text, F.lit("[A-Za-z0-9_/-]{8,}"), F.lit(0))
+    digest = F.sha2(F.col("doc_id").cast("string"), 512)
+    # 15 hexadecimal digits have 11 or 12 in base 36, of which the last ten are evenly spread.
+    short = [F.substring(F.lpad(F.conv(F.substring(digest, 15 * i + 1, 15), 16, 36), 12, "0"), 3, 10) for i in range(8)]
+    # Line breaks and padding aren't random; with them, a line of equals signs would look like a secret.
+    coded = F.regexp_replace(F.base64(F.unhex(digest)), r"[\r\n=]", "")
+    random = F.array(coded, F.upper(digest), F.lower(F.concat(*short)))
     return some.select(F.explode(words).alias("token"), F.lit(False).alias("is_random")) \
-        .union(some.select(digest, F.lit(True)))
+        .union(some.select(F.explode(random), F.lit(True)))
 
 
 def train_randomness(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each pair of neighbouring characters.
+    """Log-likelihood ratio of each pair of neighbouring characters, then the least mean ratio of each of ``KEYS``.
 
     ``samples`` has ``token`` and ``is_random``.  Positive values are pairs
     likelier in random strings.  Spark counts the pairs; the result has one
-    number per pair of the alphabet, whatever the size of the samples.
+    number per pair of the alphabet and kind of key, whatever the size of the
+    samples.  A fifth of the tokens isn't counted but sets the least ratios.
     """
+    samples = Scratch(samples.sparkSession, "randomness").save(samples, "samples")
+    held_out = F.pmod(F.xxhash64("token"), F.lit(5)) == 0
     size = len(ALPHABET) + 1
-    rows = samples.where(F.length("token") > 1) \
+    rows = samples.where((F.length("token") > 1) & ~held_out) \
         .select("is_random", F.explode(_pairs(F.col("token"))).alias("pair")) \
         .groupBy("is_random", "pair").count().collect()
     counts = {True: [0.0] * (size * size), False: [0.0] * (size * size)}
@@ -100,7 +127,21 @@ def train_randomness(samples: DataFrame) -> list[float]:
         first = [sum(own[i * size:(i + 1) * size]) for i in range(size)]
         logs[label] = [math.log((n + SMOOTHING * second[i % size] / sum(second)) / (first[i // size] + SMOOTHING))
                        for i, n in enumerate(own)]
-    return [a - b for a, b in zip(logs[True], logs[False], strict=True)]
+    ratios = [a - b for a, b in zip(logs[True], logs[False], strict=True)]
+    # The shortest tokens that count vary most, so random ones are judged in pieces of that length.
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: F.substring(
+        F.col("token"), i * LEAST_TOKEN + 1, F.lit(LEAST_TOKEN)))
+    judged = samples.where(held_out).select("is_random", F.explode(
+        F.when(F.col("is_random"), pieces).otherwise(F.array("token"))).alias("piece")) \
+        .where(F.length("piece") > 1).withColumn("ratio", _mean_ratio(F.col("piece"), ratios))
+
+    def quantile(key: str, is_random: bool, share: float) -> Column:
+        alike = (F.col("is_random") == is_random) & F.col("piece").rlike(key)
+        return F.percentile_approx(F.when(alike, F.col("ratio")), share, 100_000)
+
+    least = judged.agg(*(F.greatest(quantile(key, True, MISSED), quantile(key, False, 1 - MISTAKEN))
+                         for key in KEYS)).first()
+    return ratios + [math.inf if x is None else x for x in least]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 3.2,
@@ -111,14 +152,16 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 3.2,
     start and kind; positions count characters from 0, ``end`` is exclusive.
     Kinds are ``assign``, ``access``, ``hex`` and, for tokens that only the
     character models find, ``random``: those of 20 or more characters with a
-    mean log-likelihood ratio of ``least_ratio`` per pair that overlap no
-    other secret.  Null and empty texts have an empty array.
+    mean log-likelihood ratio of ``least_ratio`` per pair, or of what ``ratios``
+    has for their kind of key if that is less, that overlap no other secret.  Null and empty texts have an empty array.
     """
-    table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
+    size = (len(ALPHABET) + 1) ** 2
 
     def looks_random(token: Column) -> Column:
-        total = F.aggregate(_pairs(token), F.lit(0.0), lambda acc, pair: acc + F.get(table, pair))
-        return total >= least_ratio * (F.length(token) - 1)
+        least = F.lit(least_ratio)
+        for key, own in zip(KEYS, ratios[size:]):
+            least = F.when(token.rlike(key), min(own, least_ratio)).otherwise(least)
+        return _mean_ratio(token, ratios[:size]) >= least
 
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.concat(
