@@ -5,7 +5,7 @@ the table is sent down to its leaf.  A query walks the tree best bin first: a
 priority queue has the branches seen so far, the most promising one is opened
 next.  How many leaves a query visits is settled on the sample, where exact
 neighbours are known: visits are widened until the wanted recall is reached.
-Leaves with many vectors or visitors are split into blocks.
+Queries and vectors meet in groups of neighbouring leaves.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chemtab.llm.cell_search import Groups, matrix, meet, of_common_length, products, sizes_of_cells, usable
+from chemtab.llm.samples import sample_rows
 from chemtab.scratch import Scratch
 
 # Vectors that the tree is fitted on, picked by a hash of their id.
@@ -25,10 +27,9 @@ SAMPLE_VECTORS = 20_000
 BRANCHES = 12
 LEAF_SAMPLE = 100
 # Recall on the sample that visits are widened to, and the sample's queries.
-WANTED_RECALL = 0.96
+WANTED_RECALL = 0.94
 SAMPLE_QUERIES = 200
-# Vectors, and visiting queries, of one block of a leaf.
-BLOCK_ROWS = 10_000
+FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass
@@ -39,6 +40,7 @@ class Tree:
     children: list[list[int]] = field(default_factory=list)
     leaf: list[int] = field(default_factory=list)
     leaves: int = 0
+    stacked: np.ndarray | None = None
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector: at each node, the child whose centre has its direction."""
@@ -54,15 +56,20 @@ class Tree:
                 todo += [(c, rows[best == i]) for i, c in enumerate(self.children[node])]
         return out
 
+    def all_centres(self) -> np.ndarray:
+        if self.stacked is None or len(self.stacked) < len(self.centres):
+            self.stacked = np.stack(self.centres)
+        return self.stacked
+
     def visits(self, query: np.ndarray, sizes: np.ndarray, least_leaves: int, least_rows: int) -> list[int]:
         """Leaves in best-bin-first order, until both numbers are reached."""
+        nearness = (self.all_centres() @ query).tolist()
         queue, found, rows = [(0.0, 0)], [], 0
         while queue and (len(found) < least_leaves or rows < least_rows):
             _, node = heapq.heappop(queue)
             if self.children[node]:
-                nearness = np.stack([self.centres[c] for c in self.children[node]]) @ query
-                for c, near in zip(self.children[node], nearness.tolist(), strict=True):
-                    heapq.heappush(queue, (-near, c))
+                for c in self.children[node]:
+                    heapq.heappush(queue, (-nearness[c], c))
             elif sizes[self.leaf[node]]:
                 found.append(self.leaf[node])
                 rows += int(sizes[self.leaf[node]])
@@ -101,41 +108,27 @@ def fit_tree(sample: np.ndarray, seed: int = 7) -> Tree:
     return tree
 
 
-def _nearest(query_ids, queries, ids, vectors, k):
-    """Rows (query id, id, inner product) of each query's ``k`` nearest, equal ones by id."""
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
-    out = []
-    for begin in range(0, len(queries), 256):
-        near = queries[begin:begin + 256] @ vectors.T
-        for q, row in enumerate(near, begin):
-            row[ids == query_ids[q]] = -np.inf
-            at = np.arange(len(ids))
-            if len(ids) > k:
-                least = np.partition(row, len(ids) - k)[len(ids) - k]
-                if np.isfinite(least):
-                    # Products from a matrix product may differ in the last bits for equal vectors.
-                    at = np.flatnonzero(row >= least - 1e-9 * (1 + abs(least)))
-            at = at[np.isfinite(row[at])]
-            exact = (vectors[at] * queries[q]).sum(axis=1)
-            best = np.lexsort((ids[at], -exact))[:k]
-            out.append((np.full(len(best), query_ids[q]), ids[at[best]], exact[best]))
-    return [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0)] * 3
+def _best(query_id: int, query: np.ndarray, near: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
+    """``(ids, products)`` of the ``k`` nearest of some vectors, equal ones by id."""
+    near[ids == query_id] = -np.inf
+    least = np.partition(near, len(ids) - k)[len(ids) - k] if len(ids) > k else -np.inf
+    # Products from a matrix product may differ in the last bits for equal vectors.
+    at = np.flatnonzero(near >= least - 1e-9 * (1 + abs(least)) if np.isfinite(least) else np.isfinite(near))
+    exact = (vectors[at] * query).sum(axis=1)
+    best = np.lexsort((ids[at], -exact))[:k]
+    return ids[at[best]], exact[best]
 
 
 def _calibrated_leaves(tree: Tree, sample: np.ndarray, k: int) -> int:
     ids, leaf = np.arange(len(sample)), tree.assign(sample)
     sizes = np.bincount(leaf, minlength=tree.leaves)
-    some = ids[:SAMPLE_QUERIES]
-    query, true, score = _nearest(some, sample[some], ids, sample, k)
-    least = np.full(len(some), np.inf)
-    np.minimum.at(least, query.astype(int), score)
     ranks = []
-    for q in some:  # the place in the walk of each true neighbour's leaf
+    for q in range(min(len(sample), SAMPLE_QUERIES)):  # the place in the walk of each true neighbour's leaf
+        true, _ = _best(q, sample[q], sample @ sample[q], ids, sample, k)
         place = np.full(tree.leaves, tree.leaves)
         walk = tree.visits(sample[q], sizes, tree.leaves, len(sample))
         place[walk] = np.arange(len(walk))
-        ranks.append(place[leaf[true[query == q].astype(int)]])
+        ranks.append(place[leaf[true]])
     ranks = np.sort(np.concatenate(ranks)) if ranks else np.zeros(1)
     leaves = 1
     while leaves < tree.leaves and (ranks < leaves).mean() < WANTED_RECALL:
@@ -143,17 +136,6 @@ def _calibrated_leaves(tree: Tree, sample: np.ndarray, k: int) -> int:
     return leaves
 
 
-def _usable(vector: Column) -> Column:
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
-
-
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
-
-
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20,
                        scratch: Scratch | None = None) -> DataFrame:
     """The ``k`` rows with the largest inner product found for each query row.
@@ -169,63 +151,43 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20,
     than ``k`` rows for a query only if there are fewer other vectors.
     """
     scratch = scratch or Scratch(vectors.sparkSession, "nearest")
-    usable = vectors.select(F.col("vec_id").cast("long"), "embedding", F.coalesce(is_query, F.lit(False))
-                            .alias("is_query")).where(_usable(F.col("embedding")))
-    common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.where(F.size("embedding") == common["n"])
-    sample = _matrix(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS)
-                     .select("embedding").toArrow().column("embedding"))
+    known = vectors.select(F.col("vec_id").cast("long"), "embedding", F.coalesce(is_query, F.lit(False))
+                           .alias("is_query")).where(usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
+    known = of_common_length(known, "embedding")
+    sample = matrix(sample_rows(known, "vec_id", SAMPLE_VECTORS).select("embedding").toArrow().column("embedding"))
+    if not len(sample):
+        return vectors.sparkSession.createDataFrame([], FOUND).withColumn("rank", F.lit(1)) \
+            .select("query_id", "rank", "vec_id", "score")
     tree = fit_tree(sample)
     leaves = _calibrated_leaves(tree, sample, k)
 
     def to_leaf(batches):
         for batch in batches:
-            leaf = tree.assign(_matrix(batch.column("embedding")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], [*batch.schema.names, "leaf"])
+            leaf = tree.assign(matrix(batch.column("embedding")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], [*batch.schema.names, "cell"])
 
-    placed = scratch.save(usable.mapInArrow(to_leaf, usable.withColumn("leaf", F.lit(0).cast("long")).schema),
-                          "placed")
-    sizes = np.zeros(tree.leaves, np.int64)
-    for leaf, n in placed.groupBy("leaf").count().collect():  # one row per leaf of the tree
-        sizes[leaf] = n
+    placed = scratch.save(known.mapInArrow(to_leaf, known.withColumn("cell", F.lit(0).cast("long")).schema), "placed")
+    sizes = sizes_of_cells(placed, tree.leaves)
+    groups = Groups.of_sizes(sizes)
 
     def to_visits(batches):
         for batch in batches:
-            found = [tree.visits(q, sizes, leaves, k + 1) for q in _matrix(batch.column("query"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))],
-                                             [*batch.schema.names, "visits"])
+            yield groups.deal(batch, [np.array(tree.visits(q, sizes, leaves, k + 1)) for q in matrix(batch.column("query"))])
 
     queries = placed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-    visits = scratch.save(queries.mapInArrow(to_visits, queries.withColumn(
-        "visits", F.array(F.lit(0).cast("long"))).schema), "visits")
-    visits = visits.select("query_id", "query", F.explode("visits").alias("leaf"))
-
-    # Blocks of vectors meet blocks of queries: each side is repeated for the other's blocks.
-    visitors = {r["leaf"]: r["count"] for r in visits.groupBy("leaf").count().collect()}
-    blocks = F.broadcast(vectors.sparkSession.createDataFrame(
-        [(i, -(-int(sizes[i]) // BLOCK_ROWS), -(-n // BLOCK_ROWS)) for i, n in visitors.items()],
-        "leaf long, of_vectors int, of_queries int"))
-
-    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(f"of_{other}") - 1))
-        return rows.join(blocks, "leaf").withColumn(other, every) \
-            .withColumn(own, F.pmod(F.xxhash64(key), f"of_{own}").cast("int"))
-
-    block = ["leaf", "vectors", "queries"]
-    left = dealt(placed, "vec_id", "vectors", "queries").select(*block, "vec_id", "embedding")
-    right = dealt(visits, "query_id", "queries", "vectors").select(*block, "query_id", "query")
+    visits = scratch.save(queries.mapInArrow(to_visits, queries.select(
+        "*", F.lit(0).cast("long").alias("cell_group"), F.array(F.lit(0).cast("long")).alias("cells")).schema), "visits")
 
     def search(rows: pa.Table, seekers: pa.Table) -> pa.Table:
-        found = [np.zeros(0)] * 3
-        if rows.num_rows and seekers.num_rows:
-            found = _nearest(seekers.column("query_id").to_numpy(), _matrix(seekers.column("query")),
-                             rows.column("vec_id").to_numpy(), _matrix(rows.column("embedding")), k)
-        return pa.table({"query_id": pa.array(found[0].astype(np.int64)),
-                         "vec_id": pa.array(found[1].astype(np.int64)), "score": pa.array(found[2].astype(float))})
-
-    found = left.groupBy(*block).cogroup(right.groupBy(*block)).applyInArrow(
-        search, "query_id long, vec_id long, score double")
+        ids, vectors = rows.column("vec_id").to_numpy(), matrix(rows.column("embedding"))
+        query_ids, queries = seekers.column("query_id").to_numpy(), matrix(seekers.column("query"))
+        found = []
+        for begin, near in products(vectors, rows.column("cell").to_numpy(), queries, seekers.column("cells").to_pylist()):
+            for q, row in enumerate(near, begin):
+                best, score = _best(query_ids[q], queries[q], row, ids, vectors, k)
+                found.append((np.full(len(best), query_ids[q]), best, score))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    found = meet(placed.drop("is_query"), "vec_id", visits, "query_id", groups, search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -12,6 +12,7 @@ its rank among the pieces of that length, so pieces never meet in one task.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 
 import numpy as np
@@ -25,6 +26,9 @@ from chemtab.scratch import Scratch
 # How byte-level BPE splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
+# Runs of white space from this length on are handled apart; the characters are those that SPLIT counts as white space.
+LONG_RUN = 100_000
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 # monotonically_increasing_id has the partition above these bits, the row below.
@@ -45,6 +49,22 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return _BUILT[key]
 
 
+def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a text.
+
+    Splitting backtracks over a run of white space, which has a limit.  A very
+    long run is therefore taken out: all of it but its last character, which
+    may belong to the word that follows, is one piece for the merges.
+    """
+    done, at = [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) >= LONG_RUN else ():
+        end = run.end() - (run.end() < len(text))
+        done += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                 encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*done, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece: full windows from each document's start, then its remainder."""
     with open(ranks_path, "rb") as f:
@@ -55,8 +75,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int) -
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"),
-                                end_id).astype("<u4")
+                ids = np.append(_ids(encoding, text.as_py() or ""), end_id).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

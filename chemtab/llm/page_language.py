@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemtab.scratch import Scratch
+from chemtab.llm.samples import sample_rows
 from chemtab.llm.toxicity import TABLE_BITS, gram_places
 
 # Labelled texts that the text model is fitted on, picked by a hash of their id.
@@ -51,7 +52,7 @@ def train_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> La
         yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(place), pa.array(counts[lang, place])],
                                          ["lang", "place", "n"])
 
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts).select("lang", "text")
+    sample = sample_rows(rows, "doc_id", sample_texts).select("lang", "text")
     found = sample.mapInArrow(count, "lang long, place long, n long").groupBy("lang", "place") \
         .agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), 1 << TABLE_BITS), 0.5)

@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemtab.llm.benchmark_leaks import benchmark_leaks
+from chemtab.llm.filter_audit import filter_audit, text_filters
 from chemtab.llm.near_duplicates import near_duplicates
 from chemtab.llm.nearest import nearest_neighbours
 from chemtab.llm.packing import pack_documents
 from chemtab.llm.page_language import page_languages, train_languages
+from chemtab.llm.quality_rules import judge_quality
 from chemtab.llm.repeated_passages import remove_repeated_passages
 from chemtab.llm.secrets import KINDS, find_secrets, labelled_tokens, span_list, train_randomness
 from chemtab.llm.shards import balanced_shards
 from chemtab.llm.toxicity import Model, score_toxicity, train_toxicity
+from chemtab.scratch import Scratch
 
 # A text with this score or more counts as toxic.
 TOXIC_SCORE = 0.7
@@ -101,3 +104,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_shards(table(spark, data_dir, "documents"), shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filters_in_every_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each language, for every order of the filters."""
+    documents, scratch = table(spark, data_dir, "documents"), Scratch(spark, "filter_audit")
+    known = table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"),
+                                                    (F.col("toxic") == 1).alias("toxic"))
+    parts = documents.select("doc_id", F.col("lang").alias("part")).join(known, "doc_id", "left")
+    return filter_audit(parts, text_filters(documents, scratch), scratch)
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and lines in every document, and whether it is good enough to keep."""
+    return judge_quality(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")

@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemtab.llm.samples import sample_rows
+from chemtab.llm.text_columns import bound, running
 from chemtab.scratch import Scratch
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -47,20 +49,19 @@ def _spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Colum
     """The matches of ``pattern`` whose ``group`` passes ``keep``, as an array of spans.
 
     A match ends where the text between matches and the matches up to it end.
+    Work grows with the text and its matches, not with their product.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    between = F.split(text, pattern, -1)
-    steps = F.transform(found, lambda m, i: F.length(F.get(between, i)) + F.length(m))
-    ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, step: F.concat(
-        done, F.array(F.element_at(done, -1) + step)))
-    spans = F.transform(F.arrays_zip(found.alias("match"), judged.alias("value"),
-                                     F.slice(ends, F.lit(2), F.size(found)).alias("end")),
-                        lambda m: F.struct(
+    steps = F.transform(F.arrays_zip(found.alias("match"), F.split(text, pattern, -1).alias("between")),
+                        lambda m: F.coalesce(F.length(m["between"]), F.lit(0)) + F.coalesce(F.length(m["match"]), F.lit(0)))
+    ends = running(steps, lambda a, b: a + b, F.lit(0))
+    # The text after the last match makes one end more than there are matches.
+    spans = F.filter(F.arrays_zip(found.alias("match"), judged.alias("value"), ends.alias("end")),
+                     lambda m: m["match"].isNotNull() & keep(m["value"]))
+    spans = F.transform(spans, lambda m: F.struct(
         (m["end"] - F.length(m["match"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind_at"),
-        F.lit(kind).alias("kind"), m["end"].alias("end"), m["value"].alias("value")))
-    spans = F.transform(F.filter(spans, lambda s: keep(s["value"])), lambda s: F.struct(
-        *(s[name].alias(name) for name in ("start", "kind_at", "kind", "end"))))
+        F.lit(kind).alias("kind"), m["end"].alias("end")))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
@@ -88,7 +89,7 @@ def labelled_tokens(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     match.  Random ones are digests of the same documents' ids in base 64,
     upper-case hexadecimal and base 36.
     """
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    some = sample_rows(docs.select("doc_id", "text"), "doc_id", sample_docs)
     text = F.col("text")
     for pattern in (ASSIGN, ACCESS, HEX):
         text = F.regexp_replace(text, pattern, " ")
@@ -168,12 +169,20 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 3.2,
         _spans(text, ASSIGN, "assign", lambda value: F.length(value) >= LEAST_VALUE, group=2),
         _spans(text, ACCESS, "access", lambda value: F.lit(True)),
         _spans(text, HEX, "hex", lambda value: F.lit(True)))
-    found = docs.withColumn("_known", known) \
-        .withColumn("_random", _spans(text, TOKEN, "random", looks_random))
-    alone = F.filter("_random", lambda s: ~F.exists("_known", lambda k: (
-        k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return found.withColumn(out, F.array_sort(F.concat("_known", alone))) \
-        .drop("_known", "_random")
+    random = _spans(text, TOKEN, "random", looks_random)
+    return docs.withColumn(out, bound(F.array_sort(F.concat(known, random)), _without_overlap))
+
+
+def _without_overlap(spans: Column) -> Column:
+    """Sorted spans without the random tokens that overlap a known secret."""
+    far = 2 ** 31 - 1
+    ends = running(F.transform(spans, lambda s: F.when(s["kind"] == "random", 0).otherwise(s["end"])), F.greatest, F.lit(0))
+    starts = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(s["kind"] == "random", far)
+                                                     .otherwise(s["start"]))), F.least, F.lit(far)))
+    # A known secret overlaps if it begins no later and ends after the start, or begins later and before the end.
+    alone = F.filter(F.arrays_zip(spans.alias("span"), ends.alias("before"), starts.alias("after")), lambda s: (
+        s["span"]["kind"] != "random") | ((s["before"] <= s["span"]["start"]) & (s["after"] >= s["span"]["end"])))
+    return F.transform(alone, lambda s: s["span"])
 
 
 def span_list(spans: Column) -> Column:
@@ -184,11 +193,11 @@ def span_list(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, lambda acc, s: F.struct(
-        F.greatest(acc["at"], s["end"]).alias("at"),
-        F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
-            acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)))
-        .alias("out")))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    def blotted(sorted_spans: Column) -> Column:
+        ends = running(F.transform(sorted_spans, lambda s: s["end"]), F.greatest, F.lit(0))
+        pieces = F.zip_with(sorted_spans, F.slice(F.concat(F.array(F.lit(0)), ends), 1, F.size(sorted_spans)),
+                            lambda s, at: F.when(s["start"] < at, "").otherwise(
+                                F.concat(F.substring(text, at + 1, s["start"] - at), F.lit(mark))))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, F.array_max(ends) + 1, F.length(text)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(bound(spans, blotted))
