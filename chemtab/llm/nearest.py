@@ -27,7 +27,7 @@ SAMPLE_VECTORS = 20_000
 BRANCHES = 12
 LEAF_SAMPLE = 100
 # Recall on the sample that visits are widened to, and the sample's queries.
-WANTED_RECALL = 0.94
+WANTED_RECALL = 0.95
 SAMPLE_QUERIES = 200
 FOUND = "query_id long, vec_id long, score double"
 
