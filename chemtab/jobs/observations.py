@@ -15,6 +15,7 @@ from chemtab.operators import observations as ob
 from chemtab.plans import observation_export as oex
 from chemtab.schemas import COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS
 from chemtab.session import fresh_work_dir
+from chemtab.sinks.cross_table import COLUMNS_PER_FILE, read_cross_table, write_cross_table
 from chemtab.sinks.delimited import dated_name, publish_delimited, write_delimited
 from chemtab.sources.delimited import read_delimited
 from chemtab.sources.tables import read_table, read_tables
@@ -178,6 +179,16 @@ def matrix_wide_tsv_export(spark: SparkSession, data_dir: str,
     return read_delimited(spark, path, schema=schema)
 
 
+def condition_profile_file(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           columns_per_file: int = COLUMNS_PER_FILE) -> DataFrame:
+    """Write the matrix with a line per condition and a column per compound; return the filled fields read back."""
+    cells, compounds = _written_cells(spark, data_dir)
+    path = out_dir or fresh_work_dir(spark, "condition_profiles")
+    write_cross_table(cells, cells.select("env_org_proj_id").distinct(), compounds.select(F.col("id").alias("compound_id")),
+                      path, "env_org_proj_id", "compound_id", columns_per_file=columns_per_file)
+    return read_cross_table(spark, path, "env_org_proj_id", "compound_id")
+
+
 def matrix_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed compound ids and condition keys without a matching row."""
     t = _t(spark, data_dir, *_DIMS, "compounds")
@@ -204,6 +215,13 @@ def observation_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return oex.export_observations(spark, tables, out, run_date)
 
 
+def observation_export_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               run_date: _dt.date | None = None) -> DataFrame:
+    """Write the condition, compound and matrix files; return their numbers of rows, columns and filled fields."""
+    out = out_dir or fresh_work_dir(spark, "observation_summary")
+    return oex.summarise_export(spark, _t(spark, data_dir, *oex.OBSERVATION_EXPORT_TABLES), out, run_date)
+
+
 # --- generic delimited files -----------------------------------------------------
 
 DEFAULT_FIELDS = ("project_name", "contributor", "id")

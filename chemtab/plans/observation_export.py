@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 
 from chemtab.operators import compounds as cp
 from chemtab.operators import observations as ob
-from chemtab.schemas import COMPOUND_COLUMNS, CONDITION_COLUMNS
+from chemtab.schemas import COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS, CONDITION_SCHEMA
 from chemtab.session import run_concurrently
+from chemtab.sinks.cross_table import cross_table_rows, cross_table_width, read_cross_table, write_cross_table
 from chemtab.sinks.delimited import dated_name, write_delimited
+from chemtab.sources.delimited import read_delimited
 
 OBSERVATION_EXPORT_TABLES = ("observations", "environments", "organisms", "projects",
                              "compounds", "inchikey_lines")
@@ -87,3 +89,48 @@ def export_observations(spark: SparkSession, tables: dict[str, DataFrame], out_d
     write_delimited(counted("matrix", ob.matrix_wide(spark.read.parquet(cells_path), cpds)), paths["matrix"])
     return spark.createDataFrame([(name, path, seen[name].get["n_rows"]) for name, path in paths.items()],
                                  "output string, path string, n_rows long")
+
+
+def summarise_export(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
+                     run_date: _dt.date | None = None) -> DataFrame:
+    """Write the condition, compound and matrix files and count what is in them.
+
+    Returns ``file, n_rows, n_columns, n_filled`` for ``condition``,
+    ``compound`` and ``matrix``, counted in the written files: data rows,
+    columns, and fields that aren't empty.  The matrix has a line per compound
+    and, in blocks, a column per condition key, so neither number has a limit.
+    Raises an error if the compound and matrix files name different compounds.
+    """
+    base, cpds = out_dir.rstrip("/"), tables["compounds"]
+    path = {name: f"{base}/{dated_name(name, run_date)}" for name in ("conditions", "compounds", "matrix")}
+    cells_path = f"{base}/{dated_name('matrix_cells', run_date, '')}"
+    dims = ob.condition_dimensions(tables["environments"], tables["organisms"], tables["projects"])
+
+    def write_matrix() -> None:
+        ob.matrix_cells(tables["observations"], cpds).write.parquet(cells_path)
+        cells = spark.read.parquet(cells_path)
+        write_cross_table(cells, cpds.select(F.col("id").alias("compound_id")), cells.select("env_org_proj_id").distinct(),
+                          path["matrix"], "compound_id", "env_org_proj_id")
+
+    run_concurrently(
+        lambda: write_delimited(ob.conditions_with(tables["observations"], dims), path["conditions"], columns=CONDITION_COLUMNS),
+        lambda: write_delimited(cp.compounds_with_inchikey(cpds, cp.inchikey_lookup(tables["inchikey_lines"])),
+                                path["compounds"], columns=COMPOUND_COLUMNS),
+        write_matrix)
+    compounds = read_delimited(spark, path["compounds"], schema=COMPOUND_EXPORT_SCHEMA)
+    rows = cross_table_rows(spark, path["matrix"], "compound_id").select(F.col("compound_id").cast("long").alias("cpd_id"))
+    if not (compounds.join(rows, "cpd_id", "left_anti").isEmpty() and rows.join(compounds, "cpd_id", "left_anti").isEmpty()):
+        raise ValueError(f"{path['compounds']} and {path['matrix']} name different compounds")
+
+    def counted(file: str, df: DataFrame) -> tuple:
+        filled = sum((F.count(F.col(c)) for c in df.columns), F.lit(0))
+        n_rows, n_filled = df.agg(F.count(F.lit(1)), filled).first()
+        return file, n_rows, len(df.columns), n_filled
+
+    filled = read_cross_table(spark, path["matrix"], "compound_id", "env_org_proj_id", column_type="string").count()
+    n_rows = rows.count()
+    return spark.createDataFrame(
+        [counted("condition", read_delimited(spark, path["conditions"], schema=CONDITION_SCHEMA)),
+         counted("compound", compounds),
+         ("matrix", n_rows, cross_table_width(spark, path["matrix"], "compound_id"), filled + n_rows)],
+        "file string, n_rows long, n_columns long, n_filled long")
