@@ -11,6 +11,7 @@ from chemtab.operators import rules as ru
 from chemtab.operators import species as sp
 from chemtab.plans import rules_export as rex
 from chemtab.schemas import RULE_EXPORT_COLUMNS, RULE_EXPORT_SCHEMA, RULE_TABLES
+from chemtab.scratch import Scratch
 from chemtab.session import fresh_work_dir
 from chemtab.sinks.delimited import publish_delimited, rules_export_name, write_delimited
 from chemtab.sources.delimited import read_delimited
@@ -250,18 +251,15 @@ def rules_point_lookup(spark: SparkSession, data_dir: str, repo_rxn_id: str = LO
 def rules_point_lookup_hot(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:
     """Export rows of the busiest reaction and its most frequent named substrate compound."""
     rules = rex.rules_table(_t(spark, data_dir, *RULE_TABLES), diameter, "any")
-    pairs = rules.groupBy("repo_rxn_id", "rule_substrate_cpd").count()
-    busiest = pairs.groupBy("repo_rxn_id").agg(F.sum("count").alias("n")) \
-        .orderBy(F.desc("n"), "repo_rxn_id").first()
-    if busiest is None:
+    pairs = Scratch(spark, "busiest_reaction").save(
+        rules.groupBy("repo_rxn_id", "rule_substrate_cpd").agg(F.count("*").alias("n")), "pairs")
+    busiest = pairs.groupBy("repo_rxn_id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "repo_rxn_id").first()
+    named = pairs.where((F.col("repo_rxn_id") == (busiest["repo_rxn_id"] if busiest else None))
+                        & (F.col("rule_substrate_cpd") != ""))
+    pair = named.orderBy(F.desc("n"), "rule_substrate_cpd").first()
+    if pair is None:
         return rules.limit(0)
-    compound = pairs.where((F.col("repo_rxn_id") == busiest["repo_rxn_id"])
-                           & (F.col("rule_substrate_cpd") != "")) \
-        .orderBy(F.desc("count"), "rule_substrate_cpd").first()
-    if compound is None:
-        return rules.limit(0)
-    return rules_point_lookup(spark, data_dir, busiest["repo_rxn_id"],
-                              compound["rule_substrate_cpd"], diameter)
+    return rules_point_lookup(spark, data_dir, pair["repo_rxn_id"], pair["rule_substrate_cpd"], diameter)
 
 
 def rule_name(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:

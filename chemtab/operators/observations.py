@@ -36,6 +36,8 @@ CONDITION_IDS = ("environment_id", "organism_id", "project_id")
 # broadcast when a matrix is cut to its first keys.
 KEYS_PER_BLOCK = 1_000
 MAX_BROADCAST_KEYS = 10_000
+# Lots into which compounds are dealt where they meet a block of condition keys.
+COMPOUND_LOTS = 200
 # Width of the observation id range of one piece of a split condition list,
 # hence the most entries a piece can hold.
 IDS_PER_PIECE = 100_000
@@ -309,9 +311,12 @@ def matrix_dense_cells(cells: DataFrame, compounds: DataFrame,
         .agg(F.collect_list("env_org_proj_id").alias("_keys"))
     own = cells.groupBy("compound_id", block.alias("_block")).agg(F.map_from_entries(F.collect_list(
         F.struct("env_org_proj_id", F.struct("action", "value")))).alias("_cells"))
+    # Each block of keys is there once per lot of compounds, so that no task gets all compounds of a block.
+    lot = F.pmod(F.xxhash64("compound_id"), F.lit(COMPOUND_LOTS)).cast("int")
+    blocks = blocks.withColumn("_lot", F.explode(F.sequence(F.lit(0), F.lit(COMPOUND_LOTS - 1))))
     ids = compounds.select(F.col("id").alias("compound_id"),
                            F.explode(F.sequence(F.lit(0), F.lit(max(n_blocks, 1) - 1))).alias("_block"))
-    dense = ids.join(own, ["compound_id", "_block"], "left").join(blocks, "_block") \
+    dense = ids.join(own, ["compound_id", "_block"], "left").withColumn("_lot", lot).join(blocks, ["_block", "_lot"]) \
         .select("compound_id", "_cells", F.explode("_keys").alias("env_org_proj_id"))
     cell = F.try_element_at("_cells", "env_org_proj_id")
     return dense.select("compound_id", "env_org_proj_id", cell.isNotNull().alias("observed"),

@@ -104,8 +104,8 @@ def rules_table(tables: dict[str, DataFrame], diameter: int | None = DEFAULT_DIA
     """The rule export as a DataFrame with the 19 export columns.
 
     ``limit > 0`` keeps the first ``limit`` rows in :data:`LIMIT_ORDER`
-    (nulls first): a top-k for report-sized caps, a distributed cut over a
-    sorted, written table for large ones (see :mod:`chemtab.plans.ordering`).
+    (nulls first), cut from a sorted, written table (see
+    :mod:`chemtab.plans.ordering`).
     """
     out = rules_detail(tables, diameter, mode, hot_key_rows).select(*RULE_EXPORT_COLUMNS)
     return first_rows(out, [F.col(c).asc_nulls_first() for c in LIMIT_ORDER], limit)
@@ -126,12 +126,23 @@ def rules_point_lookup(tables: dict[str, DataFrame], repo_rxn_id: str, substrate
                        diameter: int | None = DEFAULT_DIAMETER, mode: str = "any") -> DataFrame:
     """Export rows of one reaction repository id and one substrate compound id.
 
-    Exact text comparison.  Both filters are pushed below the joins by the
-    optimizer, to the reactions and species sides.
+    Exact text comparison.  The two names are turned into ids first, and
+    rules, products and links are reduced to those ids before anything is
+    joined or aggregated.
     """
-    out = rules_table(tables, diameter, mode)
-    return out.where((F.col("repo_rxn_id") == F.lit(repo_rxn_id))
-                     & (F.col("rule_substrate_cpd") == F.lit(substrate_cpd)))
+    def only(table: str, **ids: DataFrame) -> DataFrame:
+        rows = tables[table]
+        for column, wanted in ids.items():
+            rows = rows.join(wanted.select(F.col("id").alias(column)), column, "left_semi")
+        return rows.select(*tables[table].columns)
+
+    reaction = reactions_named(tables["reactions"], mode).where(F.col("repo_rxn_id") == repo_rxn_id)
+    compound = named_species(tables["chemical_species"], mode).where(F.col("cpd") == substrate_cpd)
+    reduced = tables | {
+        "reactions": only("reactions", id=reaction), "reaction_links": only("reaction_links", reaction_id=reaction),
+        "rules": only("rules", reaction_id=reaction, substrate_id=compound),
+        "rule_products": only("rule_products", reaction_id=reaction, substrate_id=compound)}
+    return rules_table(reduced, diameter, mode)
 
 
 def rules_prefix_filter(rules: DataFrame, reactions: DataFrame,

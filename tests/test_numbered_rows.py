@@ -2,17 +2,46 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import functions as F
+
 from chemtab.jobs import rules
+from chemtab.plans.ordering import numbered_rows
+from chemtab.plans.rules_export import LIMIT_ORDER
 from tests.conftest import as_bag
 
 
+def place(row):
+    """How Spark orders a row upwards: null first, NaN last."""
+    values = [row[c] for c in LIMIT_ORDER]
+    return [(0, 0) if v is None else (2, 0) if isinstance(v, float) and math.isnan(v) else
+            (1, v.encode() if isinstance(v, str) else v) for v in values]
+
+
+def check_numbers(rows):
+    rows = sorted(rows, key=lambda r: r.row_no)
+    assert [r.row_no for r in rows] == list(range(1, len(rows) + 1))
+    places = [place(r) for r in rows]
+    assert places == sorted(places)
+
+
 def test_every_diameter_is_numbered_without_gaps(spark, odd_dir):
-    numbered = rules.rules_limit_large(spark, odd_dir)
-    rows = numbered.collect()
+    rows = rules.rules_limit_large(spark, odd_dir).collect()
     for diameter in {r.diameter for r in rows}:
-        own = sorted((r for r in rows if r.diameter == diameter), key=lambda r: r.row_no)
-        assert [r.row_no for r in own] == list(range(1, len(own) + 1))
-        ids = [(r.reaction_id, r.rule_substrate_id) for r in own]
-        assert ids == sorted(ids)
+        check_numbers([r for r in rows if r.diameter == diameter])
     one = rules.rules_limit_capped(spark, odd_dir)
     assert as_bag(one.drop("row_no").collect()) == as_bag(rules.rules_limit(spark, odd_dir).collect())
+
+
+def test_nulls_and_nan_in_every_order_column(spark):
+    """Rows made up for the test that tie in all columns but a few."""
+    score = (None, math.nan, 0.5, -1.0)
+    text = (None, "", "a", "Z", "é")
+    rows = [(i % 2 or None, i % 3 or None, i % 2 - 1, None if i % 5 else 0, score[i % 4], text[i % 5], text[i // 7 % 5])
+            for i in range(900)]
+    df = spark.createDataFrame(rows, "reaction_id long, rule_substrate_id long, direction int, isStereo int, score double, "
+                                     "SMARTS string, Name string").repartition(5)
+    numbered = numbered_rows(df, [F.col(c).asc_nulls_first() for c in LIMIT_ORDER])
+    check_numbers(numbered.collect())
+    assert numbered.count() == 900

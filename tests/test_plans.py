@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import contextlib
 import io
 from functools import reduce
@@ -136,6 +138,17 @@ def test_point_lookup_and_prefix(spark, small_dir):
     assert rules.rules_point_lookup(spark, small_dir, "no such", "id").count() == 0
 
 
+def test_no_join_has_a_block_of_keys_as_its_only_shuffle_key(spark, small_dir):
+    t = read_tables(spark, small_dir, ["observations", "compounds"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(ob.matrix_dense_cells(ob.matrix_cells(t["observations"], t["compounds"]), t["compounds"]), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [ln for ln in text.splitlines() if "SortMergeJoin" in ln]
+    assert joins and not any(re.search(r"SortMergeJoin \[_block#\d+\]", ln) for ln in joins)
+
+
 def test_dropped_plus_kept_is_every_rule(spark, odd_dir):
     tables = read_tables(spark, odd_dir, RULE_TABLES)
     kept = rex.rules_table(tables, 16, "any").count()
@@ -154,9 +167,9 @@ def test_distributed_first_rows_equal_top_k(spark, small_dir, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         for n in (1, 37, 399, 400, 1000):
-            direct = first_rows(df, order, n)
+            direct = df.orderBy(*order).limit(n)
             cut = str(tmp_path / f"cut{n}")
-            spread = first_rows(df, order, n, direct_max=0, work_dir=cut)
+            spread = first_rows(df, order, n, work_dir=cut)
             assert spread.columns == df.columns
             assert as_bag(spread.collect()) == as_bag(direct.collect())
         parts = spark.read.parquet(cut).select(F.shiftright("_order_id", 33)).distinct().count()
@@ -167,9 +180,8 @@ def test_distributed_first_rows_equal_top_k(spark, small_dir, tmp_path):
     export = rex.rules_table(tables, 16, "any")
     rule_order = [F.col(c).asc_nulls_first() for c in rex.LIMIT_ORDER]
     n = export.count() - 3
-    assert as_bag(first_rows(export, rule_order, n, direct_max=0,
-                             work_dir=str(tmp_path / "rules")).collect()) \
-        == as_bag(first_rows(export, rule_order, n).collect())
+    assert as_bag(first_rows(export, rule_order, n, work_dir=str(tmp_path / "rules")).collect()) \
+        == as_bag(export.orderBy(*rule_order).limit(n).collect())
 
 
 def test_observations_are_read_once_for_cells_and_quarantine(spark, small_dir):
