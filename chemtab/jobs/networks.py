@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chemtab.operators import networks as nw
 from chemtab.operators import same_species as ss
+from chemtab.operators import score_profile as pr
+from chemtab.operators import similar_reactions as sr
 from chemtab.plans.rules_export import DEFAULT_DIAMETER
+from chemtab.session import fresh_work_dir
 from chemtab.sources.tables import read_table
 
 
@@ -23,3 +26,20 @@ def best_retro_routes(spark: SparkSession, data_dir: str, diameter: int = DEFAUL
 def species_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Species that are one compound under different ids, with an id per group."""
     return ss.species_merge(read_table(spark, data_dir, "chemical_species"))
+
+
+def similar_reactions(spark: SparkSession, data_dir: str, least: float = 0.8) -> DataFrame:
+    """Reactions whose chemicals are nearly those of others, with the most similar one."""
+    return sr.similar_reactions(read_table(spark, data_dir, "reaction_links"), least)
+
+
+def score_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score quantiles, rules and reactions per enzyme class and diameter, and over all diameters.
+
+    The summaries are written with one folder per diameter, to which later
+    diameters can be added.
+    """
+    path = out_dir or fresh_work_dir(spark, "score_summaries")
+    summaries = pr.score_summaries(*(read_table(spark, data_dir, t) for t in ("rules", "reaction_links")))
+    summaries.write.partitionBy("diameter").parquet(path)
+    return pr.score_profile(spark.read.schema(summaries.schema).parquet(path))

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from chemtab.operators import compounds as cp
 from chemtab.operators import exchange as ex
 from chemtab.operators import observations as ob
+from chemtab.operators.history import matrix_periods
 from chemtab.plans import observation_export as oex
 from chemtab.schemas import COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS
 from chemtab.session import fresh_work_dir
@@ -189,6 +190,11 @@ def condition_profile_file(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_cross_table(spark, path, "env_org_proj_id", "compound_id")
 
 
+def matrix_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of every matrix cell, from which the matrix at any observation can be read."""
+    return matrix_periods(*(read_table(spark, data_dir, t) for t in ("observations", "compounds")))
+
+
 def matrix_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed compound ids and condition keys without a matching row."""
     t = _t(spark, data_dir, *_DIMS, "compounds")
