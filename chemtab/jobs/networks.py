@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chemtab.operators import cycles as cy
 from chemtab.operators import networks as nw
 from chemtab.operators import same_species as ss
 from chemtab.operators import score_profile as pr
@@ -43,3 +44,8 @@ def score_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None
     summaries = pr.score_summaries(*(read_table(spark, data_dir, t) for t in ("rules", "reaction_links")))
     summaries.write.partitionBy("diameter").parquet(path)
     return pr.score_profile(spark.read.schema(summaries.schema).parquet(path))
+
+
+def reaction_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of chemicals that the network can turn into each other and back."""
+    return cy.reaction_cycles(read_table(spark, data_dir, "reaction_links"))

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from chemtab import schemas as S
 from chemtab.jobs import networks as jobs
+from chemtab.operators.cycles import reaction_cycles
 from chemtab.operators.networks import best_retro_routes, compound_scope
 from chemtab.operators.same_species import NAMES, species_merge
 from chemtab.sources.tables import read_table
@@ -146,3 +147,39 @@ def test_species_merge_with_a_common_text_and_a_chain(spark):
     species = spark.createDataFrame(rows, S.CHEMICAL_SPECIES)
     check_groups(species_merge(species), species.collect())
     assert species_merge(species.limit(0)).count() == 0
+
+
+def check_cycles(df, links):
+    """Groups by searching forwards from every chemical."""
+    makes, uses, chemicals = defaultdict(set), defaultdict(set), set()
+    for reaction, role, chemical, _ in links:
+        if chemical is not None and role in ("substrate", "product"):
+            chemicals.add(chemical)
+            (uses[chemical] if role == "substrate" else makes[reaction]).add(reaction if role == "substrate" else chemical)
+    reached = {}
+    for start in chemicals:
+        seen, todo = {start}, [start]
+        while todo:
+            new = {c for r in uses[todo.pop()] for c in makes[r]} - seen
+            seen |= new
+            todo += new
+        reached[start] = seen
+    expected = {}
+    for c in chemicals:
+        group = {x for x in reached[c] if c in reached[x]}
+        expected[c] = min(group), len(group)
+    rows = df.collect()
+    assert {r.chemical_id: (r.group_id, r.n_chemicals) for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_reaction_cycles(spark, odd_dir):
+    check_cycles(jobs.reaction_cycles(spark, odd_dir), read_table(spark, odd_dir, "reaction_links").collect())
+
+
+def test_circles_joined_one_way(spark):
+    """Two circles with a one-way bridge, a chain, a chemical that makes itself, and one that all reactions use."""
+    edges = [(1, 2), (2, 3), (3, 1), (3, 7), (7, 5), (5, 7), (20, 19), (19, 18), (18, 17), (30, 30), (5, 20), (17, 40)]
+    rows = [(r, role, c, None) for r, (a, b) in enumerate(edges) for role, c in (("substrate", a), ("substrate", 0), ("product", b))]
+    links = spark.createDataFrame([*rows, *rows, (99, "product", None, None), (99, "ec", 1, "1")], S.REACTION_LINKS)
+    check_cycles(reaction_cycles(links), links.collect())
+    assert reaction_cycles(links.limit(0)).count() == 0
