@@ -8,6 +8,10 @@ a window meet in one bucket, where sorting counts them.  Equal packed strings
 are merged with a count before they travel, so a passage copied into a large
 share of all documents stays small, and what is found out about a packed
 string returns to its places by a join on the string's digest.
+
+A frequent line brings its many different surroundings to one bucket.  Buckets
+that would be too large for a task aren't formed: their windows are counted
+one by one, by a digest of their words, in an ordinary aggregation.
 """
 
 from __future__ import annotations
@@ -23,13 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemtab.scratch import Scratch
-from chemtab.llm.text_arrays import BREAKS, Words, rolling, word_blocks
+from chemtab.llm.text_arrays import BREAKS, Words, mix, rolling, word_blocks
 
 # Words in the groups among which a window's minimiser is chosen.
 GROUP_WORDS = 5
 # A run of windows with one minimiser is split at this length.
 RUN_WINDOWS = 256
 
+# Packed bytes that a bucket may have; what it will have is estimated on a sample of the documents.
+BUCKET_BYTES = 64 << 20
+SAMPLE_DOCS, SAMPLE_SHARE = 20_000, 0.001
+
 _U64 = np.uint64
 
 
@@ -74,13 +82,55 @@ def _packed(words: Words, begin: np.ndarray, end: np.ndarray, window: int) -> It
         yield joined[a:b]
 
 
-def packed_runs(docs: DataFrame, window: int) -> DataFrame:
+def _outside(runs: tuple[np.ndarray, np.ndarray, np.ndarray], crowded: np.ndarray) -> tuple:
+    """The runs whose bucket isn't crowded."""
+    keep = ~np.isin(runs[2], crowded)
+    return tuple(x[keep] for x in runs)
+
+
+def crowded_buckets(docs: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
+    """Minimisers whose buckets would have more than ``bucket_bytes``; there are few, as each stands for so much text."""
+    n_docs = max(docs.count(), 1)
+    parts = max(int(min(1 / SAMPLE_SHARE, n_docs / SAMPLE_DOCS)), 1)
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
+
+    def weigh(batches):
+        for batch in batches:
+            for _, _, words in word_blocks(batch.column("text")):
+                begin, end, value = _runs(words, window)
+                size = words.end[end + window - 2] - words.begin[begin]
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(size)], ["bucket", "bytes"])
+
+    found = some.select("text").mapInArrow(weigh, "bucket long, bytes long").groupBy("bucket") \
+        .agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > bucket_bytes / parts).collect()
+    return np.array([r["bucket"] for r in found], np.int64).view(_U64)
+
+
+def crowded_windows(docs: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
+    """``(key, check, doc_id, word)``: every window of the crowded buckets, by a 128-bit hash of its words."""
+    def place(batches):
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for row, _, words in word_blocks(batch.column("text")):
+                begin, end, value = _runs(words, window)
+                inside = np.isin(value, crowded)
+                at = np.concatenate([np.arange(a, b) for a, b in zip(begin[inside], end[inside], strict=True)] or [begin[:0]])
+                hashed = words.hashes()
+                keys = [rolling(h, window)[at].view(np.int64) for h in (hashed, mix(hashed ^ _U64(window)))]
+                owner = np.searchsorted(words.first, at, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, keys), pa.array(ids[row + owner]), pa.array((at - words.first[owner]).astype(np.int32))],
+                    ["key", "check", "doc_id", "word"])
+    return docs.select("doc_id", "text").mapInArrow(place, "key long, check long, doc_id long, word int")
+
+
+def packed_runs(docs: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
     """``(bucket, packed, copies)``: runs of windows, merged within each batch of rows."""
     def pack(batches):
         for batch in batches:
             found: Counter = Counter()
             for _, _, words in word_blocks(batch.column("text")):
-                begin, end, value = _runs(words, window)
+                begin, end, value = _outside(_runs(words, window), crowded)
                 found.update(zip(value.view(np.int64).tolist(),
                                  _packed(words, begin, end, window), strict=True))
             rows = list(found)
@@ -167,13 +217,13 @@ def repeated_windows(runs: DataFrame, window: int) -> DataFrame:
         .mapInArrow(count, "key long, check long, windows binary")
 
 
-def run_places(docs: DataFrame, window: int) -> DataFrame:
+def run_places(docs: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
     """``(key, check, doc_id, word)``: where each run of windows begins, by its digest."""
     def place(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for row, _, words in word_blocks(batch.column("text")):
-                begin, end, _ = _runs(words, window)
+                begin, end, _ = _outside(_runs(words, window), crowded)
                 owner = np.searchsorted(words.first, begin, "right") - 1
                 keys = np.array([digest(p) for p in _packed(words, begin, end, window)],
                                 np.int64).reshape(-1, 2)
@@ -185,8 +235,8 @@ def run_places(docs: DataFrame, window: int) -> DataFrame:
         place, "key long, check long, doc_id long, word int")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50,
-                             scratch: Scratch | None = None) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, scratch: Scratch | None = None,
+                             bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Remove every word that a repeated window of ``window`` words covers.
 
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored.
@@ -194,14 +244,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50,
     same document or another; all are judged on the texts as they came in.
     Returns one row per document: ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept_text``, the other words joined by single blanks.  A null text has
-    no words; texts shorter than a window stay whole.
+    no words; texts shorter than a window stay whole.  ``bucket_bytes`` bounds
+    what one bucket holds in memory and doesn't change the result.
     """
     scratch = scratch or Scratch(docs.sparkSession, "repeated_passages")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    repeats = scratch.save(repeated_windows(packed_runs(docs, window), window), "repeats")
-    places = scratch.save(run_places(docs, window).join(repeats, ["key", "check"])
+    crowded = crowded_buckets(docs, window, bucket_bytes)
+    repeats = scratch.save(repeated_windows(packed_runs(docs, window, crowded), window), "repeats")
+    places = scratch.save(run_places(docs, window, crowded).join(repeats, ["key", "check"])
                           .select("doc_id", "word", "windows"), "places")
     scratch.drop("repeats")
+    if len(crowded):
+        single = scratch.save(crowded_windows(docs, window, crowded), "crowded")
+        often = scratch.save(single.groupBy("key", "check").count().where("count > 1").drop("count"), "often")
+        # Each such place is one window, so one bit says that it is repeated.
+        places = places.union(single.join(often, ["key", "check"]).select(
+            "doc_id", "word", F.lit(bytearray(b"\x80")).alias("windows")))
     per_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("word", "windows")).alias("hits"))
 
     def cut(batches):
