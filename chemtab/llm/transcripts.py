@@ -51,6 +51,8 @@ def train_roles(labelled: DataFrame) -> RoleModel:
 
     Rows with a null role or text are left out.  Spark adds the counts up; only
     one number per role and sign, and per pair of roles, comes to the driver.
+    The model knows the ``MARKERS`` most frequent pairs of a role and a sign;
+    rarer markers count as ordinary text.
     """
     rows = labelled.where("role is not null and text is not null")
 
@@ -114,7 +116,10 @@ def canonical_turns(messages: DataFrame, model: RoleModel) -> DataFrame:
     ``part`` (its place in the message), ``role``, ``content`` (without the
     speaker marker) and ``rendered``, ``<|role|>``, the content and ``<|end|>``.
     A null text counts as empty and makes one empty turn; messages with a null
-    or equal ``turn`` are ordered by text, null turns first.
+    or equal ``turn`` are ordered by text, null turns first.  Conversations of
+    more than ``STRETCH`` messages are decoded in stretches that see ``AROUND``
+    messages on either side, so a role there may differ from that on the
+    likeliest path through the whole conversation.
     """
     stretch = F.floor(F.coalesce("turn", F.lit(0)) / STRETCH)
     # A message near the edge of a stretch is also context for the next one.
