@@ -22,6 +22,7 @@ from chemtab.llm.toxicity import TABLE_BITS, gram_places
 
 # Labelled texts that the text model is fitted on, picked by a hash of their id.
 SAMPLE_TEXTS = 10_000
+MOST_LANGUAGES = 200
 # A text counts as at most so many independent n-grams, as neighbours overlap.
 MOST_GRAMS = 40
 # Pages that a host's own counts need to outweigh its domain's, and a domain's all pages'.
@@ -35,10 +36,14 @@ class LanguageModel:
 
 
 def train_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
-    """n-gram frequencies of each language in ``labelled(doc_id, text, lang)``."""
+    """n-gram frequencies of each language in ``labelled(doc_id, text, lang)``.
+
+    The model knows the ``MOST_LANGUAGES`` languages with the most texts; its
+    size, and the work per page, grow with their number.
+    """
     rows = labelled.where("lang is not null and text is not null")
     languages = sorted(r[0] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-                       .limit(200).collect()) or ["und"]
+                       .limit(MOST_LANGUAGES).collect()) or ["und"]
     at = {lang: i for i, lang in enumerate(languages)}
 
     def count(batches):
