@@ -20,10 +20,18 @@ from chemtab.llm.secrets import find_secrets, labelled_tokens, redact, train_ran
 from chemtab.llm.toxicity import score_toxicity
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model rejects go."""
     model = toxicity_model(docs, table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
+    score = unused_name(docs, "toxicity")
+    return score_toxicity(docs, model, score).where(F.col(score) < TOXIC_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +48,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Secrets are blotted out; ``n_chars`` follows the text."""
-    found = find_secrets(docs, train_randomness(labelled_tokens(docs)), out="_secrets")
-    changed = {"text": redact(F.col("text"), F.col("_secrets"))}
+    spans = unused_name(docs, "secrets")
+    found = find_secrets(docs, train_randomness(labelled_tokens(docs)), out=spans)
+    changed = {"text": redact(F.col("text"), F.col(spans))}
     if "n_chars" in docs.columns:
         shorter = F.length("text") - F.length(changed["text"])
         changed["n_chars"] = (F.col("n_chars") - F.coalesce(shorter, F.lit(0))).cast(docs.schema["n_chars"].dataType)
