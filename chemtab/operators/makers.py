@@ -46,7 +46,9 @@ def excretion_explained(cells: DataFrame, compounds: DataFrame, species: DataFra
     counts = made.groupBy("key").agg(F.count("*").alias("n_makers"))
     explained = made.select("key", F.explode(F.array_intersect("excreted", "fed")).alias("env_org_proj_id")) \
         .groupBy("key", "env_org_proj_id").agg(F.count("*").alias("n_explained"))
-    return moved.where("action = 'E'").join(scratch.save(counts, "counts"), "key", "left") \
+    # Compounds without a key match nothing; keys of their own keep them from meeting in one task.
+    alone = F.concat(F.lit("\t"), F.col("compound_id").cast("string"))
+    return moved.where("action = 'E'").withColumn("key", F.coalesce("key", alone)).join(scratch.save(counts, "counts"), "key", "left") \
         .join(scratch.save(explained, "explained"), ["key", "env_org_proj_id"], "left").select(
             "env_org_proj_id", "compound_id", F.coalesce("n_makers", F.lit(0)).alias("n_makers"),
             F.coalesce("n_explained", F.lit(0)).alias("n_explained"))
