@@ -33,7 +33,8 @@ def compound_scope(links: DataFrame, scratch: Scratch | None = None) -> DataFram
     substrates = scratch.save(participants(links, "substrate"), "substrates")
     products = scratch.save(participants(links, "product"), "products")
     waiting = scratch.save(substrates.groupBy("reaction_id").agg(F.count("*").alias("missing")), "waiting-0")
-    fed = substrates.select("chemical_id").distinct().join(products, "chemical_id", "left_anti")
+    fed = substrates.select("chemical_id").distinct() \
+        .join(products.select("chemical_id").distinct(), "chemical_id", "left_anti")
     every = F.lit(True)
     new, found = scratch.save_counting(fed.withColumn("round", F.lit(0)), "reached-0", every)
     rounds = ["reached-0"]
