@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from chemtab.operators import compounds as cp
 from chemtab.operators import exchange as ex
+from chemtab.operators import name_suggestions as ns
 from chemtab.operators import observations as ob
 from chemtab.operators.history import matrix_periods
 from chemtab.plans import observation_export as oex
@@ -114,6 +115,11 @@ def compounds_with_inchikey(spark: SparkSession, data_dir: str, out_dir: str | N
                              dated_name("compounds", run_date), COMPOUND_COLUMNS)
 
 
+def inchikey_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The InChIKey of the nearest name for compounds that the exact lookup leaves without one."""
+    return ns.inchikey_suggestions(*(read_table(spark, data_dir, t) for t in ("compounds", "inchikey_lines")))
+
+
 def compounds_tsv_roundtrip(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Write the compound table with InChIKeys as headed TSV and read it back."""
