@@ -13,6 +13,7 @@ from chemtab.operators import compounds as cp
 from chemtab.operators import exchange as ex
 from chemtab.operators import name_suggestions as ns
 from chemtab.operators import observations as ob
+from chemtab.operators.completion import complete_matrix
 from chemtab.operators.history import matrix_periods
 from chemtab.plans import observation_export as oex
 from chemtab.schemas import COMPOUND_COLUMNS, COMPOUND_EXPORT_SCHEMA, CONDITION_COLUMNS
@@ -196,6 +197,11 @@ def condition_profile_file(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_cross_table(spark, path, "env_org_proj_id", "compound_id")
 
 
+def matrix_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A prediction for every cell of measured compounds and conditions that was never measured."""
+    return complete_matrix(_written_cells(spark, data_dir)[0])
+
+
 def matrix_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of every matrix cell, from which the matrix at any observation can be read."""
     return matrix_periods(*(read_table(spark, data_dir, t) for t in ("observations", "compounds")))
