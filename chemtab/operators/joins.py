@@ -44,6 +44,15 @@ def broadcast_each_if_small(dfs: Sequence[DataFrame],
     return run_concurrently(*[lambda df=df: broadcast_if_small(df, max_rows) for df in dfs])
 
 
+def counted_side(df: DataFrame, rows: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df``, known to have ``rows`` rows, as a join's right side: broadcast if small, else merged.
+
+    Left to itself, Spark broadcasts tables of many more rows.  In a job of
+    many rounds these add up, as each passes through the driver.
+    """
+    return F.broadcast(df) if rows <= max_rows else df.hint("merge")
+
+
 def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int = HOT_KEY_ROWS,
              max_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """``_hot_key, _buckets``: keys of ``fact`` with more than ``rows_per_bucket`` rows.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemtab.operators.joins import counted_side
 from chemtab.scratch import Scratch
 
 STEP = ("reaction_id", "substrate_id", "isStereo")
@@ -37,18 +38,23 @@ def compound_scope(links: DataFrame, scratch: Scratch | None = None) -> DataFram
         .join(products.select("chemical_id").distinct(), "chemical_id", "left_anti")
     every = F.lit(True)
     new, found = scratch.save_counting(fed.withColumn("round", F.lit(0)), "reached-0", every)
-    rounds = ["reached-0"]
+    rounds, reached = ["reached-0"], found
     while found:
         n = len(rounds)
-        met = substrates.join(new, "chemical_id", "left_semi").groupBy("reaction_id").agg(F.count("*").alias("met"))
-        waiting = scratch.save(waiting.where("missing > 0").join(met, "reaction_id", "left").select(
-            "reaction_id", (F.col("missing") - F.coalesce("met", F.lit(0))).alias("missing")), f"waiting-{n}")
+        met = substrates.join(counted_side(new, found), "chemical_id", "left_semi") \
+            .groupBy("reaction_id").agg(F.count("*").alias("met"))
+        waiting, ready = scratch.save_counting(
+            waiting.where("missing > 0").join(met.hint("merge"), "reaction_id", "left").select(
+                "reaction_id", (F.col("missing") - F.coalesce("met", F.lit(0))).alias("missing")),
+            f"waiting-{n}", F.col("missing") == 0)
         scratch.drop(f"waiting-{n - 1}")
-        made = products.join(waiting.where("missing = 0"), "reaction_id", "left_semi").select("chemical_id").distinct()
-        before = scratch.read(new.schema, *rounds)
+        made = products.join(counted_side(waiting.where("missing = 0"), ready), "reaction_id", "left_semi") \
+            .select("chemical_id").distinct()
+        before = counted_side(scratch.read(new.schema, *rounds), reached)
         new, found = scratch.save_counting(made.join(before, "chemical_id", "left_anti").withColumn("round", F.lit(n)),
                                            f"reached-{n}", every)
         rounds.append(f"reached-{n}")
+        reached += found
     return scratch.read(new.schema, *rounds)
 
 
@@ -80,34 +86,39 @@ def best_retro_routes(rules: DataFrame, products: DataFrame, diameter: int = 16,
     """
     scratch = scratch or Scratch(rules.sparkSession, "retro_routes")
     steps, parts = retro_steps(rules, products, diameter)
-    steps = scratch.save(steps, "steps")
+    steps = scratch.save(steps.withColumn("step", F.monotonically_increasing_id()), "steps")
     apart = steps.select(F.col("substrate_id").alias("product_id")).distinct()
     # Products that are taken apart further; the others need no route.
-    further = scratch.save(parts.join(apart, "product_id", "left_semi").join(steps, list(STEP)), "further")
-
-    def judged(of: DataFrame, n: int) -> DataFrame:
-        return of.select(F.col("substrate_id").alias("chemical_id"), F.col("score").alias("best_score"),
-                         F.lit(-n).alias("since"), "reaction_id")
+    further = scratch.save(parts.join(apart, "product_id", "left_semi").join(steps, list(STEP))
+                           .select("step", "product_id", "substrate_id", "score", "reaction_id"), "further")
 
     def best_of(routes: DataFrame) -> DataFrame:
-        """The best route of each chemical; of equally good ones, the earliest found."""
-        route = F.max(F.struct("best_score", "since", "reaction_id"))
-        return routes.groupBy("chemical_id").agg(route.alias("route")).select("chemical_id", "route.*")
-
-    n = 0
-    best, better = scratch.save_counting(best_of(judged(steps.join(further, list(STEP), "left_anti"), n)), "best-0",
-                                         F.lit(True))
-    while better:
-        changed = best.where(F.col("since") == -n).select(F.col("chemical_id").alias("product_id"))
-        n += 1
-        touched = further.join(changed, "product_id", "left_semi") \
-            .select(*STEP).distinct()
-        known = best.select(F.col("chemical_id").alias("product_id"), "best_score")
-        solved = further.join(touched, list(STEP), "left_semi").join(known, "product_id", "left") \
-            .groupBy(*STEP).agg(F.min("score").alias("score"), F.min("best_score").alias("worst"),
-                                F.count("best_score").alias("known"), F.count("*").alias("needed")) \
-            .where("known = needed").withColumn("score", F.least("score", "worst"))
-        best, better = scratch.save_counting(best_of(best.union(judged(solved, n))), f"best-{n}",
-                                             F.col("since") == -n)
-        scratch.drop(f"best-{n - 1}")
-    return best.select("chemical_id", "best_score", "reaction_id")
+        """The best route of each chemical."""
+        return routes.groupBy("chemical_id").agg(F.max(F.struct("best_score", "reaction_id")).alias("route")) \
+            .select("chemical_id", "route.*")
+
+    def judged(of: DataFrame) -> DataFrame:
+        return best_of(of.select(F.col("substrate_id").alias("chemical_id"), F.col("score").alias("best_score"),
+                                 "reaction_id"))
+
+    every = F.lit(True)
+    better, found = scratch.save_counting(judged(steps.join(further, "step", "left_anti")), "better-0", every)
+    rounds = ["better-0"]
+    while found:
+        n = len(rounds)
+        changed = better.select(F.col("chemical_id").alias("product_id"))
+        touched, hit = scratch.save_counting(further.join(counted_side(changed, found), "product_id", "left_semi")
+                                             .select("step").distinct(), f"touched-{n}", every)
+        # A round writes only the routes that got better, so a chemical's best score is its highest so far.
+        known = scratch.read(better.schema, *rounds).groupBy("chemical_id").agg(F.max("best_score").alias("known"))
+        solved = further.join(counted_side(touched, hit), "step", "left_semi") \
+            .join(known.withColumnRenamed("chemical_id", "product_id").hint("merge"), "product_id", "left") \
+            .groupBy("step", "substrate_id", "score", "reaction_id") \
+            .agg(F.min("known").alias("worst"), F.count("known").alias("solved"), F.count("*").alias("needed")) \
+            .where("solved = needed").withColumn("score", F.least("score", "worst"))
+        better, found = scratch.save_counting(
+            judged(solved).join(known.hint("merge"), "chemical_id", "left")
+            .where("known is null or best_score > known").drop("known"), f"better-{n}", every)
+        scratch.drop(f"touched-{n}")
+        rounds.append(f"better-{n}")
+    return best_of(scratch.read(better.schema, *rounds))

@@ -9,7 +9,9 @@ from chemtab import schemas as S
 from chemtab.jobs import networks as jobs
 from chemtab.operators.cycles import reaction_cycles
 from chemtab.operators.networks import best_retro_routes, compound_scope
+from chemtab.operators.joins import counted_side
 from chemtab.operators.same_species import NAMES, species_merge
+from chemtab.scratch import Scratch
 from chemtab.sources.tables import read_table
 
 
@@ -54,6 +56,14 @@ def test_scope_of_a_long_chain(spark):
     assert scope(spark.createDataFrame([], S.REACTION_LINKS)) == {}
 
 
+def test_only_counted_small_sides_are_broadcast(spark):
+    """However small Spark takes a table for, its count decides whether it passes through the driver."""
+    ids = spark.range(5)
+    for rows, join in ((5, "BroadcastHashJoin"), (6, "SortMergeJoin")):
+        joined = spark.range(9).join(counted_side(ids, rows, max_rows=5), "id", "left_semi")
+        assert join in joined._jdf.queryExecution().sparkPlan().toString() and joined.count() == 5
+
+
 def plain_routes(rules, products, diameter=16):
     """Best scores by repeated full passes, and the steps to check first steps with."""
     parts = defaultdict(set)
@@ -108,6 +118,22 @@ def test_routes_leave_circles(spark):
     assert best_retro_routes(tables[0].limit(0), tables[1]).count() == 0
 
 
+def test_route_rounds_write_only_what_got_better(spark):
+    """A chain of fifteen steps: each chemical's route is written once, not again in every round."""
+    written = []
+
+    class Watched(Scratch):
+        def save_counting(self, df, name, rows):
+            saved, n = super().save_counting(df, name, rows)
+            written.append(saved.count())
+            return saved, n
+
+    rules = spark.createDataFrame([(i, i, 1, 16, 1, 0, 0.5) for i in range(15)], S.RULES)
+    products = spark.createDataFrame([(i, i, 16, 0, i + 1, 1) for i in range(15)], S.RULE_PRODUCTS)
+    assert best_retro_routes(rules, products, scratch=Watched(spark, "routes")).count() == 15
+    assert sum(written) <= 2 * 15  # a route and a step to judge for each
+
+
 def plain_groups(rows):
     group = {r.id: r.id for r in rows}
 
