@@ -64,6 +64,23 @@ def test_only_counted_small_sides_are_broadcast(spark):
         assert join in joined._jdf.queryExecution().sparkPlan().toString() and joined.count() == 5
 
 
+def test_scope_broadcasts_nothing_uncounted(spark, monkeypatch):
+    """With no side counted as small, no round has a broadcast join."""
+    monkeypatch.setattr("chemtab.operators.networks.counted_side", lambda df, rows: df.hint("merge"), raising=False)
+    plans = []
+
+    class Watched(Scratch):
+        def save_counting(self, df, name, rows):
+            if not name.endswith("-0"):
+                plans.append(df._jdf.queryExecution().sparkPlan().toString())
+            return super().save_counting(df, name, rows)
+
+    rows = [(i, role, c, None) for i in range(3) for role, c in (("substrate", i), ("product", i + 1))]
+    links = spark.createDataFrame(rows, S.REACTION_LINKS)
+    assert compound_scope(links, Watched(spark, "scope")).count() == 4
+    assert plans and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def plain_routes(rules, products, diameter=16):
     """Best scores by repeated full passes, and the steps to check first steps with."""
     parts = defaultdict(set)
