@@ -7,8 +7,9 @@ rule with a null stereo flag has no products.
 
 Product groups are small (a few rows per key), but the product species are
 skewed: one small ubiquitous species is the product of a large share of all
-rows.  The species join is therefore a plain shuffle join on the product id,
-whose hot partition adaptive execution splits at run time; it is never a
+rows.  The species join is therefore a shuffled hash join on the product id: a
+task holds its share of the species and lets the product rows pass by unsorted,
+so the memory it takes doesn't grow with the busiest species.  It is never a
 broadcast, as the species table grows with the data.
 """
 
@@ -49,7 +50,7 @@ def rule_products_named(rule_products: DataFrame, species: DataFrame,
                         mode: str = "any") -> DataFrame:
     """Each product row with the repository id of its product (inner join)."""
     named = named_species(species, mode)
-    joined = rule_products.join(named, rule_products.product_id == named.id, "inner")
+    joined = rule_products.join(named.hint("shuffle_hash"), rule_products.product_id == named.id, "inner")
     return joined.select(*RULE_KEY, "product_id", "stochiometry",
                          F.col("cpd").alias("repo_prod_id"))
 

@@ -43,3 +43,14 @@ def _job(name):
 def test_odd_data_with_shuffle_joins(large_plans, odd_dir, name):
     got = _job(name)(large_plans, odd_dir)
     assert_same_rows(got.collect(), duck_rows(odd_dir, reference_sql.load(name)))
+
+
+def joins(df):
+    """The planned joins, one line each."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return [line for line in plan.splitlines() if "Join" in line]
+
+
+def test_rows_of_a_common_product_are_not_sorted(large_plans, odd_dir):
+    [join] = joins(rules.rule_products_named(large_plans, odd_dir))
+    assert "ShuffledHashJoin [product_id" in join
