@@ -54,3 +54,8 @@ def joins(df):
 def test_rows_of_a_common_product_are_not_sorted(large_plans, odd_dir):
     [join] = joins(rules.rule_products_named(large_plans, odd_dir))
     assert "ShuffledHashJoin [product_id" in join
+
+
+def test_rows_of_a_common_product_with_a_seed_id_are_not_sorted(large_plans, odd_dir):
+    [join] = joins(rules.rule_products_seed_named(large_plans, odd_dir))
+    assert "ShuffledHashJoin [product_id" in join
