@@ -64,3 +64,8 @@ def test_rows_of_a_common_product_with_a_seed_id_are_not_sorted(large_plans, odd
 def test_lists_of_products_with_a_seed_id_do_not_sort_a_common_product(large_plans, odd_dir):
     [join] = joins(rules.rule_product_lists_seed(large_plans, odd_dir))
     assert "ShuffledHashJoin [product_id" in join
+
+
+def test_rules_of_a_common_template_are_not_sorted(large_plans, odd_dir):
+    found = joins(rules.rules_export(large_plans, odd_dir, None, "seed"))
+    assert any("ShuffledHashJoin [smarts_id" in join for join in found)
