@@ -69,3 +69,9 @@ def test_lists_of_products_with_a_seed_id_do_not_sort_a_common_product(large_pla
 def test_rules_of_a_common_template_are_not_sorted(large_plans, odd_dir):
     found = joins(rules.rules_export(large_plans, odd_dir, None, "seed"))
     assert any("ShuffledHashJoin [smarts_id" in join for join in found)
+
+
+def test_rules_of_other_reactions_leave_first(large_plans, odd_dir):
+    """The innermost join of the rules keeps those of exported reactions."""
+    found = joins(rules.rules_export(large_plans, odd_dir, None))
+    assert any("ShuffledHashJoin [reaction_id" in join and "LeftSemi" in join for join in found)
