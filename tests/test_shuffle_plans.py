@@ -75,3 +75,11 @@ def test_rules_of_other_reactions_leave_first(large_plans, odd_dir):
     """The innermost join of the rules keeps those of exported reactions."""
     found = joins(rules.rules_export(large_plans, odd_dir, None))
     assert any("ShuffledHashJoin [reaction_id" in join and "LeftSemi" in join for join in found)
+
+
+def test_numbered_export_sorts_no_template(large_plans, odd_dir, monkeypatch):
+    """What is numbered comes from a hash join with the templates."""
+    seen = []
+    monkeypatch.setattr(rules.rex, "numbered_rows", lambda df, *_, **__: seen.append(df) or df)
+    rules.rules_limit_large(large_plans, odd_dir)
+    assert any("ShuffledHashJoin [smarts_id" in join for join in joins(seen[0]))
