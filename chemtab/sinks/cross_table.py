@@ -72,8 +72,10 @@ def read_cross_table(spark: SparkSession, path: str, row_key: str, column_key: s
     texts = F.split("value", "\t", -1)
     names = lines.where(heads).groupBy("columns").agg(F.first("value").alias("value")) \
         .select("columns", F.posexplode(texts).alias("at", column_key)).where("at > 0")
+    # The row key is taken once per line, before its fields become rows.
     fields = lines.where(~heads & (F.col("value") != row_key)) \
-        .select("columns", F.get(texts, 0).alias(row_key), F.posexplode(texts).alias("at", "text")).where("at > 0 and text <> ''")
+        .select("columns", "value", F.substring_index("value", "\t", 1).alias(row_key)) \
+        .select("columns", row_key, F.posexplode(texts).alias("at", "text")).where("at > 0 and text <> ''")
     return fields.join(names, ["columns", "at"]).select(
         row_key, F.col(column_key).cast(column_type), F.col("text").cast(value_type).alias("value"))
 

@@ -58,3 +58,23 @@ def test_export_summary_counts_what_the_tables_hold(spark, odd_dir):
     height = compounds.count()
     assert got == {"condition": filled(obs.conditions(spark, odd_dir)), "compound": filled(compounds), "matrix": (
         height, 1 + cells.select("env_org_proj_id").distinct().count(), height + cells.where("value is not null").count())}
+
+
+def test_a_line_is_split_once_not_for_each_field(spark, tmp_path):
+    cells = spark.createDataFrame([("a", 1, 0.5), ("a", 2, 1.5), ("b", 2, 2.5)], "r string, c long, value double")
+    path = str(tmp_path / "table")
+    write_cross_table(cells, cells.select("r").distinct(), cells.select("c").distinct(), path, "r", "c")
+    back = read_cross_table(spark, path, "r", "c")
+    assert as_bag(back.select("r", "c", "value").collect()) == as_bag(cells.collect())
+    plan = back._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [step for step in plan if "split(" in step]
+    assert not [step for step in plan if "split(" in step and "Generate" not in step]
+
+
+def test_empty_and_null_row_keys(spark, tmp_path):
+    cells = spark.createDataFrame([("", 1, 0.5), (None, 1, 1.5), ("a", 2, 2.5), ("a", 1, None)],
+                                  "r string, c long, value double")
+    path = str(tmp_path / "table")
+    write_cross_table(cells, cells.select("r").distinct(), cells.select("c").distinct(), path, "r", "c")
+    back = read_cross_table(spark, path, "r", "c").select("r", "c", "value")
+    assert as_bag(back.collect()) == as_bag([("", 1, 0.5), ("a", 2, 2.5)])
