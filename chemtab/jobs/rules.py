rule_product_lists: shuffle all diameters of a rule together

Symptom: the query shuffled many times what it read, mostly product rows on their way to the lists of their rule.
Evidence: those rows were dealt out by diameter as well, so equal products of a rule were scattered and barely compressed, and each row carried its product id and amount twice; that shuffle was 190 of 248 MB over 5.1 million product rows.
Fix: the named rows are partitioned by reaction, substrate and stereo flag, and put into structs only after the shuffle; the number of partitions is the session's setting, so that better compression doesn't give a task more rows to sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 512 -> 455 s, shuffle 2.78 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 2155 -> 1766 s, shuffle 16.84 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 563 -> 502 s, shuffle 2.60 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 268 -> 42 MB.

@@ -141,7 +141,7 @@ def rule_products_seed_named(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule key: product id list, stoichiometry list and total."""
     t = _t(spark, data_dir, "rule_products", "chemical_species")
-    return ru.rule_product_lists(t["rule_products"], t["chemical_species"], "any")
+    return ru.rule_product_lists(t["rule_products"], t["chemical_species"], "any", diameters_together=True)
 
 
 def rule_product_lists_seed(spark: SparkSession, data_dir: str) -> DataFrame:

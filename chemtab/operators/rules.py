@@ -55,8 +55,20 @@ def rule_products_named(rule_products: DataFrame, species: DataFrame,
                          F.col("cpd").alias("repo_prod_id"))
 
 
+def _diameters_together(product_rows: DataFrame) -> DataFrame:
+    """Product rows partitioned by their rule key without the diameter.
+
+    A rule tends to have the same products at every diameter.  Such rows take
+    little room in a shuffle when they stay side by side.  The number of
+    partitions is given, because partitions merged by their compressed size
+    would leave a task with several times the rows to sort.
+    """
+    partitions = int(product_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return product_rows.repartition(partitions, *[key for key in RULE_KEY if key != "diameter"])
+
+
 def rule_product_groups(rule_products: DataFrame, species: DataFrame, mode: str = "any",
-                        diameter: int | None = None) -> DataFrame:
+                        diameter: int | None = None, diameters_together: bool = False) -> DataFrame:
     """Per rule key: the sorted product array and the total stoichiometry.
 
     ``products`` is ``array<struct<product_id, repo_prod_id, stochiometry>>``
@@ -70,11 +82,15 @@ def rule_product_groups(rule_products: DataFrame, species: DataFrame, mode: str
     the lists would copy every row and then fall back to sorting them; a
     window over the rule key instead sorts the shuffled rows once and keeps
     the first row of each key.  The result is partitioned by the rule key,
-    ready for the join to the rules.
+    ready for the join to the rules.  With ``diameters_together`` all
+    diameters of a rule share a partition instead, which shuffles less where
+    no such join follows.
     """
     rows = rule_products if diameter is None else rule_products.where(
         F.col("diameter") == F.lit(diameter))
     named = rule_products_named(rows, species, mode)
+    if diameters_together:
+        named = _diameters_together(named)
     in_order = Window.partitionBy(*RULE_KEY) \
         .orderBy("product_id", F.col("stochiometry").asc_nulls_first())
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -88,12 +104,13 @@ def rule_product_groups(rule_products: DataFrame, species: DataFrame, mode: str
 
 
 def rule_product_lists(rule_products: DataFrame, species: DataFrame, mode: str = "any",
-                       diameter: int | None = None) -> DataFrame:
+                       diameter: int | None = None, diameters_together: bool = False) -> DataFrame:
     """Per rule key: comma lists of product ids and stoichiometries, and their total.
 
     A null product id shortens the id list but not the stoichiometry list.
+    ``diameters_together`` is that of :func:`rule_product_groups`.
     """
-    groups = rule_product_groups(rule_products, species, mode, diameter)
+    groups = rule_product_groups(rule_products, species, mode, diameter, diameters_together)
     return groups.select(
         *RULE_KEY,
         joined_list(F.transform("products", lambda p: p["repo_prod_id"])).alias("rule_prod_ids"),

@@ -102,6 +102,22 @@ def test_product_lists_null_rules(spark):
     assert pairs[1] == [(10, "A", 1), (11, None, 2)]
 
 
+def test_product_lists_with_diameters_together(spark):
+    """Diameters that share a partition stay groups of their own, also with nulls and repeats."""
+    species = species_rows(spark, [(10, "A", None, None, None, None, None),
+                                   (11, None, None, None, None, None, None)])
+    products = spark.createDataFrame([
+        (1, 1, 2, 0, 10, 1), (1, 1, 4, 0, 10, 1), (1, 1, 4, 0, 11, 2),  # one more product at 4
+        (1, 1, 4, None, 10, None), (1, 1, 6, None, 10, 3), (1, 1, 6, None, 10, 3),
+        (1, 1, 8, 0, 99, 1),                                            # product is not a species
+    ], S.RULE_PRODUCTS)
+    got = ru.rule_product_lists(products, species, diameters_together=True).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1, 1, 2, 0, "A", "1", 1), (1, 1, 4, 0, "A", "1,2", 3),
+        (1, 1, 4, None, "A", None, None), (1, 1, 6, None, "A,A", "3,3", 6)]
+    assert ru.rule_product_lists(products.limit(0), species, diameters_together=True).count() == 0
+
+
 def _rule_tables(spark):
     species = species_rows(spark, [(1, "cpdS", None, None, None, None, "KS"),
                                    (2, None, "bP", None, None, None, "KP"),

@@ -66,6 +66,17 @@ def test_lists_of_products_with_a_seed_id_do_not_sort_a_common_product(large_pla
     assert "ShuffledHashJoin [product_id" in join
 
 
+def shuffles_of_rules(df):
+    """The planned shuffles by reaction, one line each."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning(reaction_id" in line]
+
+
+def test_product_lists_keep_the_diameters_of_a_rule_together(large_plans, odd_dir):
+    [shuffle] = shuffles_of_rules(rules.rule_product_lists(large_plans, odd_dir))
+    assert "isStereo" in shuffle and "diameter" not in shuffle
+
+
 def test_rules_of_a_common_template_are_not_sorted(large_plans, odd_dir):
     found = joins(rules.rules_export(large_plans, odd_dir, None, "seed"))
     assert any("ShuffledHashJoin [smarts_id" in join for join in found)
