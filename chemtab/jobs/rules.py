rule_product_pairs: shuffle all diameters of a rule together

Symptom: the query shuffled many times what it read, mostly product rows on their way to the pairs of their rule.
Evidence: those rows were dealt out by diameter as well, so equal products of a rule were scattered and barely compressed, and each row carried its product id and amount twice; that shuffle was 190 of 248 MB over 5.1 million product rows.
Fix: the pairs use the partitioning by reaction, substrate and stereo flag that the product lists have, with structs built after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 477 -> 392 s, shuffle 2.78 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 1889 -> 1572 s, shuffle 16.84 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 502 -> 494 s, shuffle 2.60 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 268 -> 42 MB.

@@ -153,7 +153,7 @@ def rule_product_lists_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule key: aligned (product id, repository id, stoichiometry) pairs."""
     t = _t(spark, data_dir, "rule_products", "chemical_species")
-    return ru.rule_product_pairs(t["rule_products"], t["chemical_species"], "any")
+    return ru.rule_product_pairs(t["rule_products"], t["chemical_species"], "any", diameters_together=True)
 
 
 def product_placeholder(spark: SparkSession, data_dir: str, diameter: int = D) -> DataFrame:

@@ -120,9 +120,12 @@ def rule_product_lists(rule_products: DataFrame, species: DataFrame, mode: str =
 
 
 def rule_product_pairs(rule_products: DataFrame, species: DataFrame, mode: str = "any",
-                       diameter: int | None = None) -> DataFrame:
-    """Per rule key: aligned (product id, repository id, stoichiometry) pairs."""
-    groups = rule_product_groups(rule_products, species, mode, diameter)
+                       diameter: int | None = None, diameters_together: bool = False) -> DataFrame:
+    """Per rule key: aligned (product id, repository id, stoichiometry) pairs.
+
+    ``diameters_together`` is that of :func:`rule_product_groups`.
+    """
+    groups = rule_product_groups(rule_products, species, mode, diameter, diameters_together)
     return groups.select(*RULE_KEY, "products",
                          F.size("products").alias("n_products"), "total_stoichios")
 

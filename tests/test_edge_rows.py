@@ -102,7 +102,7 @@ def test_product_lists_null_rules(spark):
     assert pairs[1] == [(10, "A", 1), (11, None, 2)]
 
 
-def test_product_lists_with_diameters_together(spark):
+def test_products_with_diameters_together(spark):
     """Diameters that share a partition stay groups of their own, also with nulls and repeats."""
     species = species_rows(spark, [(10, "A", None, None, None, None, None),
                                    (11, None, None, None, None, None, None)])
@@ -116,6 +116,10 @@ def test_product_lists_with_diameters_together(spark):
         (1, 1, 2, 0, "A", "1", 1), (1, 1, 4, 0, "A", "1,2", 3),
         (1, 1, 4, None, "A", None, None), (1, 1, 6, None, "A,A", "3,3", 6)]
     assert ru.rule_product_lists(products.limit(0), species, diameters_together=True).count() == 0
+    pairs = {(r.diameter, r.isStereo): ([tuple(p) for p in r.products], r.n_products, r.total_stoichios)
+             for r in ru.rule_product_pairs(products, species, diameters_together=True).collect()}
+    assert pairs == {(2, 0): ([(10, "A", 1)], 1, 1), (4, 0): ([(10, "A", 1), (11, None, 2)], 2, 3),
+                     (4, None): ([(10, "A", None)], 1, None), (6, None): ([(10, "A", 3)] * 2, 2, 6)}
 
 
 def _rule_tables(spark):

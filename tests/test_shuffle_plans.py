@@ -77,6 +77,11 @@ def test_product_lists_keep_the_diameters_of_a_rule_together(large_plans, odd_di
     assert "isStereo" in shuffle and "diameter" not in shuffle
 
 
+def test_product_pairs_keep_the_diameters_of_a_rule_together(large_plans, odd_dir):
+    [shuffle] = shuffles_of_rules(rules.rule_product_pairs(large_plans, odd_dir))
+    assert "isStereo" in shuffle and "diameter" not in shuffle
+
+
 def test_rules_of_a_common_template_are_not_sorted(large_plans, odd_dir):
     found = joins(rules.rules_export(large_plans, odd_dir, None, "seed"))
     assert any("ShuffledHashJoin [smarts_id" in join for join in found)
